@@ -38,23 +38,26 @@ def object_key_count(v: Column) -> Column:
     return F.size(_variant_as(v, "$", "map<string,variant>"))
 
 
-def is_nonempty_object(text: Column) -> Column:
-    """Text (already unfenced) is a JSON object with at least one key."""
-    v = parse(text)
+def is_nonempty_object(text: Column, v: Column | None = None) -> Column:
+    """Text (already unfenced) is a JSON object with at least one key.
+
+    ``v`` is the already parsed text, when the caller has it.
+    """
+    v = parse(text) if v is None else v
     return (F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
             & v.isNotNull() & F.coalesce(object_key_count(v) > 0, F.lit(False)))
 
 
-def is_array(text: Column) -> Column:
+def is_array(text: Column, v: Column | None = None) -> Column:
     """Text (already unfenced) is a JSON array."""
-    v = parse(text)
+    v = parse(text) if v is None else v
     return (F.coalesce(text.startswith("[") & text.endswith("]"), F.lit(False))
             & _variant_as(v, "$", "array<variant>").isNotNull())
 
 
-def is_empty_value(text: Column) -> Column:
+def is_empty_value(text: Column, v: Column | None = None) -> Column:
     """Text (already unfenced) is exactly an empty object, empty array or null."""
-    v = parse(text)
+    v = parse(text) if v is None else v
     return F.coalesce(
         (text.startswith("{") & text.endswith("}") & (object_key_count(v) == 0))
         | (text.startswith("[") & text.endswith("]")
@@ -90,3 +93,15 @@ def array_items(v: Column) -> Column:
 
 def is_object_variant(v: Column) -> Column:
     return _variant_as(v, "$", "map<string,variant>").isNotNull()
+
+
+def with_parsed(df, response: str = "response", when: Column | None = None):
+    """Add ``_text`` (unfenced response) and ``_v`` (its parse) once per row.
+
+    Later expressions refer to these columns, so each response is stripped,
+    unfenced and parsed once.  ``when`` limits parsing to the rows that need it.
+    """
+    text = unfence(F.col(response))
+    if when is not None:
+        text = F.when(when, text)
+    return df.withColumn("_text", text).withColumn("_v", parse(F.col("_text")))

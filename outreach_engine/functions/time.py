@@ -7,10 +7,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Far-future instant used to turn "latest first" into an ascending key.
-_HORIZON = "9999-12-31 00:00:00"
-
-
 def ntz(value: str | _dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal."""
     if isinstance(value, _dt.datetime):
@@ -24,6 +20,13 @@ def week_start(ts: Column) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7).cast("timestamp_ntz")
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, zone-free."""
+    micros_of_day = (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+                     + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+    return F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000 + micros_of_day
+
+
 def newest_first(ts: Column) -> Column:
     """An ascending sort key that puts later times first (NULL stays NULL)."""
-    return F.timestamp_diff("MICROSECOND", ts, ntz(_HORIZON))
+    return -epoch_micros(ts)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import is_array, is_nonempty_object, unfence
+from ..functions.json import is_array, is_nonempty_object, with_parsed
 from ..functions.time import newest_first
 
 UNPARSEABLE = "unparseable response"
@@ -29,16 +29,23 @@ def answered(df: DataFrame | None = None) -> Column:
 
 
 def usable() -> Column:
-    text = unfence(F.col("response"))
+    """Usability of an attempt; needs the ``_text``/``_v`` columns of ``with_parsed``."""
     stage = F.col("stage")
-    return answered() & (F.when(stage == "synthesis", is_nonempty_object(text))
-                         .when(stage == "contacts", is_array(text))
+    text, v = F.col("_text"), F.col("_v")
+    return answered() & (F.when(stage == "synthesis", is_nonempty_object(text, v))
+                         .when(stage == "contacts", is_array(text, v))
                          .otherwise(F.lit(True)))
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``_answered`` and ``_usable`` flags to every logged attempt."""
-    return responses.withColumn("_answered", answered()).withColumn("_usable", usable())
+    """Add ``_answered`` and ``_usable`` flags to every logged attempt.
+
+    Only synthesis and contacts answers are parsed; research answers are
+    usable as soon as they are answered.
+    """
+    parsed = with_parsed(responses, when=F.col("stage").isin("synthesis", "contacts") & answered())
+    return (parsed.withColumn("_answered", answered()).withColumn("_usable", usable())
+            .drop("_text", "_v"))
 
 
 def latest_key(ts: str = "called_at", tie: str = "response") -> Column:
