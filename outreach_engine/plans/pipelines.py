@@ -57,21 +57,24 @@ def synthesize_enrichment(spark, companies, stored_log, log_path, client_factory
 
 def enrich_pending_companies(spark: SparkSession, companies: DataFrame, stored_log: DataFrame | None,
                              out_dir: str, client_factory: Callable, as_of: dt.datetime | str,
-                             on_error: str = "retry", partitions: int | None = None) -> DataFrame:
+                             on_error: str = "retry", partitions: int | None = None,
+                             log_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Research, synthesise and store every pending company; returns the next state.
 
-    Attempts go to ``out_dir/responses``; failures to ``out_dir/api_errors_log``.
-    A rerun over the returned state and the same log makes no calls.
+    Attempts go to ``log_path`` (default ``out_dir/responses``); failures to
+    ``out_dir/api_errors_log``.  A rerun over the returned state and the same
+    log makes no calls.
     """
-    log_path = f"{out_dir}/responses"
+    log_path = log_path or f"{out_dir}/responses"
     answer_questions(spark, companies, stored_log, log_path, client_factory, partitions)
     synthesize_enrichment(spark, companies, stored_log, log_path, client_factory, partitions)
     log = _full_log(spark, stored_log, log_path)
     parsed = E.parse_enrichment(log).checkpoint()
-    sinks.append_rows(E.enrichment_errors(companies, parsed, as_of, on_error), f"{out_dir}/api_errors_log")
-    sinks.append_rows(RS.error_log(read_log(spark, log_path)), f"{out_dir}/api_errors_log")
+    errors = E.enrichment_errors(companies, parsed, as_of, on_error).unionByName(
+        RS.error_log(read_log(spark, log_path)))
+    errors.write.mode(mode).parquet(f"{out_dir}/api_errors_log")
     state = E.apply_enrichment(companies, parsed, as_of, on_error)
-    return sinks.write_state(state, f"{out_dir}/processed_companies", "processed_companies")
+    return sinks.write_state(state, f"{out_dir}/processed_companies", "processed_companies", mode)
 
 
 def discover_contacts(spark: SparkSession, companies: DataFrame, contacts: DataFrame,

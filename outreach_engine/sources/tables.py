@@ -41,6 +41,19 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter under which a file stream finds a dataset.
+
+    A dataset stored as one file is streamed from its folder with a filter on
+    its name; a dataset stored as a folder is streamed as it is.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/").rsplit("/", 1)[0], name
+    return path, None
+
+
 class Tables:
     """Lazy access to the tables of one folder, by name."""
 
