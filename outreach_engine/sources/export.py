@@ -18,6 +18,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
@@ -32,7 +34,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export back.  An unquoted empty field is NULL, ``""`` the empty string.
+
+    The reader's NULL marker is set to a control character no cell holds, so
+    only truly empty unquoted fields (the parser's nulls) become NULL.
+    """
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
+            .schema(schema).csv(path))
 
 
 def _frame_partition(columns: list[str]):
