@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 from ..functions.time import ntz
 from ..schemas import EMAIL_DRAFTS
+from .asof import asof_latest
 from .reports import REPLY_TYPES, delivered
 
 RECEIPT_KEY = ["draft_id", "sent_at", "delivery_status"]
@@ -102,26 +103,9 @@ def log_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reply_attribution(replies: DataFrame, sends: DataFrame) -> DataFrame:
     """Each distinct reply with the draft last delivered to its contact at or before it.
 
-    An as-of join written as one ordered pass per contact: delivered
-    receipts and replies are unioned, sorted by time (receipts before
-    replies at equal times, larger draft ids last) and every reply takes the
-    last draft id seen so far.  No pairs of rows are formed.
+    Delivered receipts are distinct; among receipts at the same time the
+    largest draft id wins.  Replies without a contact or time get NULL.
     """
-    cols = ["contact_email", "company", "reply_type", "reply_text", "timestamp"]
-    r = replies.distinct().select(*cols, F.lit(1).alias("_kind"),
-                                  F.lit(None).cast("bigint").alias("_draft"))
-    s = (delivered(sends).select("contact_email", "draft_id", "sent_at").distinct()
-         .filter(F.col("contact_email").isNotNull() & F.col("sent_at").isNotNull())
-         .select("contact_email", F.lit(None).cast("string").alias("company"),
-                 F.lit(None).cast("string").alias("reply_type"),
-                 F.lit(None).cast("string").alias("reply_text"),
-                 F.col("sent_at").alias("timestamp"), F.lit(0).alias("_kind"),
-                 F.col("draft_id").alias("_draft")))
-    both = r.unionByName(s)
-    w = (Window.partitionBy("contact_email")
-         .orderBy(F.col("timestamp").asc_nulls_first(), "_kind", F.col("_draft").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = both.withColumn("draft_id", F.last("_draft", ignorenulls=True).over(w))
-    ok = F.col("contact_email").isNotNull() & F.col("timestamp").isNotNull()
-    return (tagged.filter(F.col("_kind") == 1)
-            .select(*cols, F.when(ok, F.col("draft_id")).cast("bigint").alias("draft_id")))
+    r = replies.distinct().select(*REPLY_COLUMNS)
+    s = delivered(sends).select("contact_email", "draft_id", "sent_at").distinct()
+    return asof_latest(r, s, "contact_email", "timestamp", "sent_at", "draft_id", "draft_id")
