@@ -24,7 +24,8 @@ from ..functions.time import newest_first
 UNPARSEABLE = "unparseable response"
 
 
-def answered(df: DataFrame | None = None) -> Column:
+def answered() -> Column:
+    """An attempt with a response and no error."""
     return F.col("error").isNull() & F.col("response").isNotNull()
 
 

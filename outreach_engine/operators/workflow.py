@@ -109,3 +109,26 @@ def reply_attribution(replies: DataFrame, sends: DataFrame) -> DataFrame:
     r = replies.distinct().select(*REPLY_COLUMNS)
     s = delivered(sends).select("contact_email", "draft_id", "sent_at").distinct()
     return asof_latest(r, s, "contact_email", "timestamp", "sent_at", "draft_id", "draft_id")
+
+
+def review_backlog(drafts: DataFrame, default_intent: str = "networking") -> DataFrame:
+    """Reviewer workload: drafts per stored status and intent, with the oldest and newest."""
+    return (drafts.withColumn("intent", F.coalesce("intent", F.lit(default_intent)))
+            .groupBy("status", "intent")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("drafts"),
+                 F.min("created_at").alias("oldest_created_at"),
+                 F.max("created_at").alias("newest_created_at")))
+
+
+def stuck_outbox(drafts: DataFrame, sends: DataFrame, as_of: dt.datetime | str, grace_days: int = 2) -> DataFrame:
+    """Due drafts with no delivered receipt whose send date passed ``grace_days`` ago.
+
+    A draft without a send date is due at once, so it is stuck after
+    ``grace_days`` from its creation.
+    """
+    cutoff = ntz(as_of) - F.make_dt_interval(F.lit(grace_days))
+    got = delivered(sends).select("draft_id").distinct()
+    due = drafts.filter((F.col("status") == "approved")
+                        & (F.coalesce("send_date", "created_at") <= cutoff))
+    return (due.join(got, due["id"] == got["draft_id"], "left_anti")
+            .select("id", "company", "contact_email", "send_date", "created_at"))

@@ -360,6 +360,20 @@ def init_tables(spark, tables_dir):
     return sinks.init_tables(spark, tables_dir, job_dir(spark, "init_tables"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "params", "export", "sinks", "job_dir",
-    "Tables", "ENRICHMENT_FIELDS", "PROCESSED_COMPANIES", "TABLE_KEYS"}]
+
+def review_backlog(spark, tables_dir):
+    """Drafts per status and intent with their oldest and newest creation time."""
+    return W.review_backlog(_t(spark, tables_dir).email_drafts, params.DEFAULT_INTENT)
+
+
+def stuck_outbox(spark, tables_dir):
+    """Approved drafts overdue by more than two days without a delivered receipt."""
+    t = _t(spark, tables_dir)
+    return W.stuck_outbox(t.email_drafts, t.send_log, params.AS_OF, 2)
+
+
+def research_gaps(spark, tables_dir):
+    """Processed companies whose research notes are missing or blank."""
+    t = _t(spark, tables_dir)
+    return E.research_gaps(t.processed_companies, t.company_research)
+
