@@ -23,10 +23,13 @@ def title_header(column: str) -> str:
 def sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read every record of an exported tab, all cells as strings."""
     if fmt == "csv":
-        # Multi-line cells force whole-file reads; scale by file count.
-        return (spark.read.options(header=True, multiLine=True, escape='"',
-                                   enforceSchema=False, inferSchema=False)
-                .csv(path))
+        # Multi-line cells force whole-file reads; scale by file count.  CSV
+        # cannot tell a blank cell from a missing one; a sheet's blank cell
+        # is the empty string, so blanks are restored as ''.
+        raw = (spark.read.options(header=True, multiLine=True, escape='"',
+                                  enforceSchema=False, inferSchema=False)
+               .csv(path))
+        return raw.fillna("")
     if fmt == "json":
         return spark.read.option("primitivesAsString", True).json(path)
     return spark.read.parquet(path)
