@@ -67,14 +67,19 @@ def answered_requests(responses: DataFrame) -> DataFrame:
 
 
 def retry_candidates(responses: DataFrame) -> DataFrame:
-    """Requests none of whose attempts is usable, with their last error."""
+    """Requests none of whose attempts is usable, with their last error.
+
+    Among attempts at the latest time the smallest error wins; an attempt
+    without an error (answered but unusable) only when no tied attempt has one.
+    """
     c = classify(responses)
     last = F.struct("stage", "entity_key", "slot", "error", "_answered")
     agg = c.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("_usable").cast("int")).alias("_any_usable"),
         F.max("called_at").alias("last_called_at"),
-        F.min_by(last, latest_key(tie="error")).alias("_l"))
+        F.min_by(last, F.struct(newest_first(F.col("called_at")).alias("t"),
+                                F.col("error").isNull().alias("n"), F.col("error").alias("e"))).alias("_l"))
     return (agg.filter(F.col("_any_usable") == 0)
             .select("request_id", "_l.stage", "_l.entity_key", "_l.slot",
                     F.col("attempts").cast("bigint"), "last_called_at",

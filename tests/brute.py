@@ -60,8 +60,8 @@ def usable(r) -> bool:
 
 
 def latest(rows, tie="response"):
-    return min(rows, key=lambda r: (-r["called_at"].value if hasattr(r["called_at"], "value")
-                                    else -r["called_at"].timestamp(), r[tie] is not None, r[tie] or ""))
+    """Latest attempt; ties by the smallest ``tie`` value (NULL first)."""
+    return min(rows, key=lambda r: (-r["called_at"].timestamp(), r[tie] is not None, r[tie] or ""))
 
 
 def as_text(v):

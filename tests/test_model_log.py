@@ -40,7 +40,7 @@ def test_retry_candidates(spark, request, folder):
     for rid, rs in B.group(log, lambda r: r["request_id"]).items():
         if any(B.usable(r) for r in rs):
             continue
-        last = B.latest(rs, tie="error")
+        last = min(rs, key=lambda r: (-r["called_at"].timestamp(), r["error"] is None, r["error"] or ""))
         err = last["error"] if last["error"] is not None else ("unparseable response" if B.answered(last) else None)
         want.append((rid, last["stage"], last["entity_key"], last["slot"], len(rs),
                      max(r["called_at"] for r in rs), err))
