@@ -32,3 +32,22 @@ def delete_keys(stored: DataFrame, keys_df: DataFrame, key: str | Sequence[str])
     """Delete rows whose key appears in ``keys_df``; no cascade."""
     keys = [key] if isinstance(key, str) else list(key)
     return stored.join(keys_df.select(*keys).distinct(), keys, "left_anti")
+
+
+def apply_defaults(rows: DataFrame, schema, defaults: dict) -> DataFrame:
+    """Shape ``rows`` to ``schema``: columns it lacks take their default, or NULL.
+
+    Only absent columns are filled; a NULL the rows carry stays NULL, as in
+    an insert that names the column.  ``defaults`` maps column names to
+    values or Columns.
+    """
+    present = set(rows.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+        else:
+            d = defaults.get(f.name)
+            value = d if hasattr(d, "alias") and not isinstance(d, str) else F.lit(d)
+            cols.append(value.cast(f.dataType).alias(f.name))
+    return rows.select(*cols)

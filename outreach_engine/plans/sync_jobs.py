@@ -100,3 +100,21 @@ def top_tags_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explode_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct item of each list-valued company column."""
     return reports.explode_lists(read_table(spark, tables_dir, "processed_companies"))
+
+
+def delta_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company export rows the next sync inserts."""
+    sheet, stored = _inputs(spark, tables_dir, COMPANY_SPEC)
+    return sync.delta_new(sheet, stored, COMPANY_SPEC)
+
+
+def delta_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored companies the next sync replaces, with the columns that changed."""
+    sheet, stored = _inputs(spark, tables_dir, COMPANY_SPEC)
+    return sync.delta_changed(sheet, stored, COMPANY_SPEC)
+
+
+def delta_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored companies the next sync deletes."""
+    sheet, stored = _inputs(spark, tables_dir, COMPANY_SPEC)
+    return sync.delta_deleted(sheet, stored, COMPANY_SPEC)

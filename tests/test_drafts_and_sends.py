@@ -102,3 +102,13 @@ def test_csv_export_round_trip(spark, tmp_path):
     export.write_html(df, str(tmp_path / "html"))
     html = "".join(r[0] + "\n" for r in spark.read.text(str(tmp_path / "html")).collect())
     assert "&lt;b&gt;&amp;&#x27;" in html and "<b>" not in html.replace("<b>&", "")
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    from outreach_engine.operators.keyed import apply_defaults
+    rows = spark.createDataFrame([(1, None), (2, "sent")], "id long, status string")
+    out = apply_defaults(rows, EMAIL_DRAFTS, {"status": "pending_review", "intent": "networking",
+                                              "created_at": F.lit(T0).cast("timestamp_ntz")})
+    got = {r["id"]: (r["status"], r["intent"], r["created_at"], r["company"]) for r in out.collect()}
+    assert out.columns == EMAIL_DRAFTS.fieldNames()
+    assert got == {1: (None, "networking", T0, None), 2: ("sent", "networking", T0, None)}
