@@ -1,11 +1,18 @@
 """Apply sheet exports as they arrive.
 
-Each export file is one complete snapshot of the sheet.  A micro-batch may
-bring several; only the newest is applied, so a company is never deleted
-because its row belongs to a snapshot still being read.  Each applied batch
-writes ``states/<batch id>`` and then ``commits/<batch id>``; the base of a
-batch is the last committed state before it, so a replayed batch produces
-the same state again.
+Two ways to learn that a snapshot is complete:
+
+* one file per export (``run_sync_stream``): a file appears whole, so each
+  file is one complete snapshot;
+* a manifest per export (``run_manifest_sync_stream``): the exporter writes
+  a small manifest row naming the snapshot folder after the folder is
+  complete, so snapshots may have any number of part files.
+
+A micro-batch may bring several snapshots; only the newest is applied, so a
+company is never deleted because its row belongs to a snapshot still being
+written.  Each applied batch writes ``states/<batch id>`` and then
+``commits/<batch id>``; the base of a batch is the last committed state
+before it, so a replayed batch produces the same state again.
 """
 
 from __future__ import annotations
@@ -39,25 +46,56 @@ def current_state(spark: SparkSession, out_dir: str, initial: DataFrame, spec: T
     return read_path(spark, f"{out_dir}/states/{b}/state", spec.table)
 
 
+def _apply_snapshot(spark: SparkSession, snap: DataFrame, name: str, batch_id: int, initial: DataFrame,
+                    out_dir: str, as_of: dt.datetime | str, spec: TableSpec) -> None:
+    base = current_state(spark, out_dir, initial, spec, before=batch_id)
+    sync.sync_table(spark, snap, base, spec, as_of, f"{out_dir}/states/{batch_id}", mode="overwrite")
+    (spark.createDataFrame([(batch_id, name)], "batch_id long, snapshot string")
+     .write.mode("overwrite").parquet(f"{out_dir}/commits/batch={batch_id}"))
+
+
 def apply_snapshots(spark: SparkSession, snapshots: DataFrame, initial: DataFrame, out_dir: str,
                     as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC):
-    """Start the stream writer that syncs the newest snapshot of every batch."""
+    """Stream writer that syncs the newest whole-file snapshot of every batch."""
     cols = list(spec.sheet_columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max_by("file_path", F.struct("file_modification_time", "file_path"))
                            .alias("f")).first()["f"]
-        if newest is None:
-            return
-        snap = batch.filter(F.col("file_path") == newest).select(*cols)
-        base = current_state(spark, out_dir, initial, spec, before=batch_id)
-        sync.sync_table(spark, snap, base, spec, as_of, f"{out_dir}/states/{batch_id}", mode="overwrite")
-        (spark.createDataFrame([(batch_id, newest)], "batch_id long, snapshot string")
-         .write.mode("append").parquet(f"{out_dir}/commits"))
+        if newest is not None:
+            snap = batch.filter(F.col("file_path") == newest).select(*cols)
+            _apply_snapshot(spark, snap, newest, batch_id, initial, out_dir, as_of, spec)
 
     return snapshots.writeStream.foreachBatch(apply)
 
 
+MANIFEST = "snapshot_path string, written_at timestamp_ntz, format string"
+
+
+def apply_manifests(spark: SparkSession, manifests: DataFrame, initial: DataFrame, out_dir: str,
+                    as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC):
+    """Stream writer that syncs the newest snapshot named by each batch of manifests."""
+    from ..sources.sheets import scan_sheet
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max_by(F.struct("snapshot_path", "format"),
+                                    F.struct("written_at", "snapshot_path")).alias("m")).first()["m"]
+        if newest is not None:
+            snap = scan_sheet(spark, newest["snapshot_path"], spec, newest["format"] or "parquet")
+            _apply_snapshot(spark, snap, newest["snapshot_path"], batch_id, initial, out_dir, as_of, spec)
+
+    return manifests.writeStream.foreachBatch(apply)
+
+
+def run_manifest_sync_stream(spark: SparkSession, manifest_dir: str, initial: DataFrame, out_dir: str,
+                             as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC) -> DataFrame:
+    """Apply the snapshots listed by manifests available now; returns the state."""
+    manifests = spark.readStream.schema(MANIFEST).json(manifest_dir)
+    run_until_caught_up(apply_manifests(spark, manifests, initial, out_dir, as_of, spec),
+                        f"{out_dir}/checkpoint")
+    return current_state(spark, out_dir, initial, spec)
+
+
 def run_sync_stream(spark: SparkSession, sheet_path: str, initial: DataFrame, out_dir: str,
                     as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC) -> DataFrame:
     """Apply every export under ``sheet_path`` available now; returns the state."""

@@ -80,3 +80,26 @@ def test_sync_stream_applies_only_the_newest_snapshot(spark, sf_dir, tmp_path):
     state2 = ssync.run_sync_stream(spark, src, stored, out, AS_OF)
     want2 = sync.next_state(sync.labelled_delta(later, want, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
     assert bag(rows(state2)) == bag(rows(want2)), diff(rows(state2), rows(want2))
+
+
+def test_manifest_stream_applies_multi_file_snapshots_whole(spark, sf_dir, tmp_path):
+    sheet = read_table(spark, sf_dir, "company_sheet")
+    stored = read_table(spark, sf_dir, "processed_companies")
+    out, manifests = str(tmp_path / "out"), str(tmp_path / "manifests")
+    first, second = str(tmp_path / "snap1"), str(tmp_path / "snap2")
+    sheet.repartition(4).write.parquet(first)
+    later = sheet.filter(F.col("_row") % 3 != 0)
+    later.repartition(3).write.parquet(second)
+
+    def announce(path, at):
+        spark.createDataFrame([(path, at, "parquet")], ssync.MANIFEST).coalesce(1) \
+            .write.mode("append").json(manifests)
+
+    announce(first, dt.datetime(2024, 6, 1))
+    state = ssync.run_manifest_sync_stream(spark, manifests, stored, out, AS_OF)
+    want = sync.next_state(sync.labelled_delta(sheet, stored, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
+    assert bag(rows(state)) == bag(rows(want)), diff(rows(state), rows(want))
+    announce(second, dt.datetime(2024, 6, 2))
+    state2 = ssync.run_manifest_sync_stream(spark, manifests, stored, out, AS_OF)
+    want2 = sync.next_state(sync.labelled_delta(later, want, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
+    assert bag(rows(state2)) == bag(rows(want2)), diff(rows(state2), rows(want2))
