@@ -22,7 +22,7 @@ from ..schemas import ENRICHMENT_FIELDS, PROCESSED_COMPANIES, TABLE_KEYS
 from ..session import job_dir
 from ..sources import export, sinks
 from ..sources.tables import Tables
-from . import params
+from . import logs, params
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -226,31 +226,17 @@ def due_drafts(spark, tables_dir):
 
 
 def record_sends(spark, tables_dir):
-    """Apply delivery receipts: log unseen receipts once, then derive draft states.
-
-    The log is appended first and the draft state is computed from the log,
-    so a rerun after a failure between the two steps repairs the state
-    without logging a receipt twice.
-    """
+    """Log each distinct receipt once, then derive and write the next draft states."""
     t = _t(spark, tables_dir)
     out = job_dir(spark, "record_sends")
-    log_path = f"{out}/send_log"
-    sinks.create_if_absent(spark, log_path, t.send_log.schema)
-    new = W.unseen_receipts(t.send_log, spark.read.parquet(log_path))
-    sinks.append_rows(new, log_path)
-    log = spark.read.parquet(log_path)
-    state = W.record_sends(t.email_drafts, log)
-    written = sinks.write_state(state, f"{out}/email_drafts", "email_drafts")
+    written = logs.record_sends(spark, t.email_drafts, t.send_log, f"{out}/send_log", f"{out}/email_drafts")
     return written.select("id", "status", "sent_at")
 
 
 def log_replies(spark, tables_dir):
     """Accepted, normalised, distinct replies; refused rows are quarantined."""
-    accepted, rejected = W.log_replies(_t(spark, tables_dir).replies_log)
     out = job_dir(spark, "log_replies")
-    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    sinks.append_rows(accepted, f"{out}/replies_log")
-    return spark.read.parquet(f"{out}/replies_log")
+    return logs.log_replies(spark, _t(spark, tables_dir).replies_log, f"{out}/replies_log", f"{out}/quarantine")
 
 
 def reply_attribution(spark, tables_dir):

@@ -112,3 +112,19 @@ def test_defaults_fill_only_absent_columns(spark):
     got = {r["id"]: (r["status"], r["intent"], r["created_at"], r["company"]) for r in out.collect()}
     assert out.columns == EMAIL_DRAFTS.fieldNames()
     assert got == {1: (None, "networking", T0, None), 2: ("sent", "networking", T0, None)}
+
+
+def test_reruns_add_no_log_rows(spark, sf_dir, tmp_path):
+    from outreach_engine.plans import logs
+    from outreach_engine.sources.tables import read_table
+    drafts, receipts = read_table(spark, sf_dir, "email_drafts"), read_table(spark, sf_dir, "send_log")
+    log = str(tmp_path / "send_log")
+    first = logs.record_sends(spark, drafts, receipts, log, str(tmp_path / "s1"))
+    n = spark.read.parquet(log).count()
+    second = logs.record_sends(spark, drafts, receipts, log, str(tmp_path / "s2"))
+    assert spark.read.parquet(log).count() == n == receipts.select(*W.RECEIPT_KEY).distinct().count()
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
+    replies = read_table(spark, sf_dir, "replies_log")
+    a = logs.log_replies(spark, replies, str(tmp_path / "r"), str(tmp_path / "q1")).count()
+    b = logs.log_replies(spark, replies, str(tmp_path / "r"), str(tmp_path / "q2")).count()
+    assert a == b
