@@ -13,10 +13,10 @@ def key_violations(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """
     parts = []
     for name, (df, key) in tables.items():
-        counts = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
-            F.count(F.lit(1)).alias("n"))
-        parts.append(counts.filter(F.col("key_value").isNull() | (F.col("n") > 1))
-                     .select(F.lit(name).alias("table_name"), "key_value",
+        # Group on the key's own type; only the few violations are cast to text.
+        counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.filter(F.col("_k").isNull() | (F.col("n") > 1))
+                     .select(F.lit(name).alias("table_name"), F.col("_k").cast("string").alias("key_value"),
                              F.col("n").cast("bigint")))
     return _union(parts)
 
