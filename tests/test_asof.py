@@ -1,4 +1,4 @@
-"""The bucketed as-of join against a brute-force scan, for several bucket sizes."""
+"""The bucketed as-of join against a brute-force scan, for several bucket sizes (rows made up)."""
 
 import datetime as dt
 import random

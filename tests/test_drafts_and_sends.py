@@ -1,4 +1,7 @@
-"""Draft versions and ids, reviews, sends, reply attribution and the export round trip."""
+"""Draft versions and ids, reviews, sends, reply attribution and the export round trip.
+
+All people, addresses and texts built here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Edge cases of the sheet sync on small made-up sheets and tables."""
+"""Edge cases of the sheet sync on small sheets and tables made up for the tests."""
 
 import datetime as dt
 
