@@ -101,13 +101,17 @@ def run_stage(spark: SparkSession, requests: DataFrame, log: DataFrame | None, l
     attempts = call_model(todo, client_factory, temperature=temperature, timeout=timeout,
                           system=system, strip=strip, partitions=partitions)
     run_path = f"{log_path}/run={uuid.uuid4().hex}"
-    attempts.write.mode("errorifexists").parquet(run_path)
-    return spark.read.schema(MODEL_RESPONSES).parquet(run_path)
+    # Partitioned by stage, so readers of one stage prune the others' files.
+    attempts.write.mode("errorifexists").partitionBy("stage").parquet(run_path)
+    return spark.read.schema(MODEL_RESPONSES).parquet(run_path).select(*MODEL_RESPONSES.fieldNames())
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """All attempts appended under ``log_path`` (empty when none)."""
-    from ..sources.tables import exists
-    if not exists(spark, log_path):
+    from pyspark.sql.utils import AnalysisException
+    try:
+        log = spark.read.schema(MODEL_RESPONSES).parquet(log_path)
+        log.schema
+    except AnalysisException:
         return spark.createDataFrame([], MODEL_RESPONSES)
-    return spark.read.parquet(log_path).select(*MODEL_RESPONSES.fieldNames())
+    return log.select(*MODEL_RESPONSES.fieldNames())
