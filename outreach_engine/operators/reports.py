@@ -133,14 +133,18 @@ def outreach_dashboard(companies: DataFrame, sends: DataFrame, replies: DataFram
                        as_of: dt.datetime | str) -> DataFrame:
     """Coverage, sends this week and response rate in one row.
 
-    Each part is a one-row aggregate, so joining them is trivially bounded.
+    Each part is a one-row aggregate; the three rows are stacked and folded
+    into one, so no join is needed.
     """
+    cols = ["enriched", "total_companies", "coverage", "sent_this_week", "contacted", "replied",
+            "response_rate"]
     cov = enrichment_coverage(companies).select(
         "enriched", F.col("total").alias("total_companies"), F.col("ratio").alias("coverage"))
     week = sent_this_week(sends, as_of).select(F.col("sends").alias("sent_this_week"))
     rate = response_rate(sends, replies).select(
         "contacted", "replied", F.col("rate").alias("response_rate"))
-    return cov.crossJoin(week).crossJoin(rate)
+    stacked = cov.unionByName(week, allowMissingColumns=True).unionByName(rate, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def reply_breakdown(replies: DataFrame) -> DataFrame:

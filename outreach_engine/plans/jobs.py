@@ -164,8 +164,7 @@ def attach_sender(spark, tables_dir):
     """The sender's profile fields on every draft-context row."""
     t = _t(spark, tables_dir)
     ctx = t.company_contacts.join(t.processed_companies.select("company"), "company", "left_semi")
-    sender = D.sender_frame(spark, params.SENDER_PROFILE)
-    return D.attach_sender(ctx.select("contact_email"), sender)
+    return D.attach_sender(ctx.select("contact_email"), params.SENDER_PROFILE)
 
 
 def draft_prompts(spark, tables_dir):
