@@ -58,7 +58,7 @@ def _caller(client_factory: Callable, system: str | None, temperature: float, ti
                     else:
                         error = "response is not text"
                 except Exception as exc:  # the failure is logged as this attempt's error
-                    error = f"{type(exc).__name__}: {exc}"[:2000]
+                    error = f"{type(exc).__name__}: {exc}"
                 out.append((row.request_id, row.stage, row.entity_key, int(row.slot), row.prompt,
                             response, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(out, columns=columns)
