@@ -131,3 +131,18 @@ def test_reruns_add_no_log_rows(spark, sf_dir, tmp_path):
     a = logs.log_replies(spark, replies, str(tmp_path / "r"), str(tmp_path / "q1")).count()
     b = logs.log_replies(spark, replies, str(tmp_path / "r"), str(tmp_path / "q2")).count()
     assert a == b
+
+
+def test_hot_contact_versions_span_partitions(spark):
+    stored = spark.createDataFrame([draft(41, "hot@x.example", 7), draft(42, "z@x.example", 1)], EMAIL_DRAFTS)
+    rows = [("Acme", "Ann", "hot@x.example", f"n{k}", None, k) for k in range(1, 401)] + \
+        [("Acme", "Bo", e, "n", None, 1) for e in ["a@x.example", "z@x.example"]]
+    new = spark.createDataFrame(rows, "company string, contact_name string, contact_email string, "
+                                      "draft_content string, tone string, _seq int")
+    out = D.number_new_drafts(stored, new.repartition(7, F.rand(5)), partitions=6).collect()
+    hot = sorted((r["_seq"], r["draft_version"], r["id"]) for r in out if r["contact_email"] == "hot@x.example")
+    assert [v for _, v, _ in hot] == list(range(8, 408))
+    ids = sorted((r["contact_email"].encode(), r["draft_version"], r["id"]) for r in out)
+    assert [i for _, _, i in ids] == list(range(43, 43 + len(out)))
+    assert {(r["contact_email"], r["draft_version"]) for r in out if r["contact_email"] != "hot@x.example"} == \
+        {("a@x.example", 1), ("z@x.example", 2)}
