@@ -1,8 +1,12 @@
 """Reading model responses: fence removal, validity gates and field access.
 
 Parsing uses ``try_parse_json`` (the VARIANT type): it rejects single quotes
-and repeated keys.  It accepts trailing text after a value, so the gates also
-require the text to start and end with the value's brackets.
+and repeated keys, but reads only the first value of its input and ignores
+what follows.  ``parse`` therefore parses the text wrapped in ``[`` and
+``]`` and accepts it only when that is an array of exactly one element: a
+second value or trailing text makes the wrapped form invalid or longer.
+The gates also require objects and arrays to start and end with their
+brackets.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ def unfence(c: Column) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of JSON text, NULL when it does not parse."""
-    return F.try_parse_json(text)
+    """VARIANT of JSON text holding exactly one value, NULL otherwise."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _variant_as(v: Column, path: str, type_ddl: str) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.json import parse
 from ..functions.text import is_blank, split_items, strip_ws
 from ..functions.time import ntz, week_start
 from ..schemas import LIST_COLUMNS
@@ -32,7 +33,7 @@ def list_items(c: Column) -> Column:
     """
     t = strip_ws(c)
     arr = F.when(t.startswith("[") & t.endswith("]"),
-                 F.try_variant_get(F.try_parse_json(t), "$", "array<string>"))
+                 F.try_variant_get(parse(t), "$", "array<string>"))
     raw = F.coalesce(F.filter(arr, lambda x: x.isNotNull()), split_items(c))
     cleaned = F.filter(F.transform(raw, strip_ws), lambda x: x != "")
     return F.array_distinct(cleaned)

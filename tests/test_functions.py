@@ -43,3 +43,16 @@ def test_form_encoding_and_slug(spark):
     got = df.select(form_encode(F.col("s")), slug(F.col("s"))).collect()
     assert [r[0] for r in got] == [urllib.parse.quote_plus(w, safe="") for w in words]
     assert [r[1] for r in got] == [re.sub(r"[^\w]+|_+", "-", w.lower()).strip("-") for w in words]
+
+
+def test_json_gates_reject_trailing_values(spark):
+    from outreach_engine.functions.json import is_array, is_empty_value, is_nonempty_object
+    texts = ['{"a":1}', '{"a":1} {}', '{"a":1} x', '{"a":1}{}', '{}', '[]', '[1] [2]', '[{"a":1}]',
+             'null', '{"a":1,"a":2}', "{'a':1}", ' { "a" : [1, {"b": null}] } ', '[', '']
+    df = spark.createDataFrame([(t.strip(),) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(is_nonempty_object(F.col("t")), is_array(F.col("t")),
+                                       is_empty_value(F.col("t"))).collect()]
+    assert got == [(True, False, False), (False, False, False), (False, False, False), (False, False, False),
+                   (False, False, True), (False, True, True), (False, False, False), (False, True, False),
+                   (False, False, True), (False, False, False), (False, False, False), (True, False, False),
+                   (False, False, False), (False, False, False)]
