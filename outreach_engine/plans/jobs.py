@@ -77,7 +77,8 @@ def parse_enrichment(spark, tables_dir):
 def _apply_enrichment(spark, tables_dir, on_error: str, job: str):
     t = _t(spark, tables_dir)
     companies = t.processed_companies
-    parsed = E.parse_enrichment(t.model_responses).checkpoint()
+    synthesis = t.model_responses.filter(F.col("stage") == "synthesis")
+    parsed = E.parse_enrichment(E.for_entities(synthesis, E.pending_companies(companies))).checkpoint()
     out = job_dir(spark, job)
     sinks.append_rows(E.enrichment_errors(companies, parsed, params.AS_OF, on_error), f"{out}/api_errors_log")
     state = E.apply_enrichment(companies, parsed, params.AS_OF, on_error)

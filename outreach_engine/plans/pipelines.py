@@ -69,7 +69,8 @@ def enrich_pending_companies(spark: SparkSession, companies: DataFrame, stored_l
     answer_questions(spark, companies, stored_log, log_path, client_factory, partitions)
     synthesize_enrichment(spark, companies, stored_log, log_path, client_factory, partitions)
     log = _full_log(spark, stored_log, log_path)
-    parsed = E.parse_enrichment(log).checkpoint()
+    synthesis = log.filter(F.col("stage") == "synthesis")
+    parsed = E.parse_enrichment(E.for_entities(synthesis, E.pending_companies(companies))).checkpoint()
     errors = E.enrichment_errors(companies, parsed, as_of, on_error).unionByName(
         RS.error_log(read_log(spark, log_path)))
     errors.write.mode(mode).parquet(f"{out_dir}/api_errors_log")
