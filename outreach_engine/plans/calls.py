@@ -82,10 +82,15 @@ def call_model(requests: DataFrame, client_factory: Callable, *, temperature: fl
 
 
 def new_requests(requests: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Requests without a usable response in the log."""
+    """Requests without a usable response in the log.
+
+    Only log rows of these request ids are classified, so a run does not
+    parse the whole log.
+    """
     if log is None:
         return requests
-    done = answered_requests(log).select("request_id")
+    relevant = log.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    done = answered_requests(relevant).select("request_id")
     return requests.join(done, "request_id", "left_anti")
 
 
