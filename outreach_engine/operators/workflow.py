@@ -132,3 +132,26 @@ def stuck_outbox(drafts: DataFrame, sends: DataFrame, as_of: dt.datetime | str,
                         & (F.coalesce("send_date", "created_at") <= cutoff))
     return (due.join(got, due["id"] == got["draft_id"], "left_anti")
             .select("id", "company", "contact_email", "send_date", "created_at"))
+
+
+def follow_up_candidates(drafts: DataFrame, sends: DataFrame, replies: DataFrame,
+                         as_of: dt.datetime | str, wait_days: int = 7) -> DataFrame:
+    """Contacts whose last delivered email got no answer and who have no newer draft.
+
+    The last delivery must be at least ``wait_days`` before ``as_of``; an
+    answer is a positive, neutral or decline reply at or after it.  Every
+    input is reduced to one row per contact before the joins.
+    """
+    from .reports import answered_replies
+    last = (delivered(sends).filter(F.col("contact_email").isNotNull() & F.col("sent_at").isNotNull())
+            .groupBy("contact_email")
+            .agg(F.max("sent_at").alias("last_sent_at"),
+                 F.max_by("draft_id", F.struct("sent_at", "draft_id")).alias("last_draft_id")))
+    answered = answered_replies(replies).groupBy("contact_email").agg(F.max("timestamp").alias("_answered"))
+    drafted = drafts.groupBy("contact_email").agg(F.max("created_at").alias("_drafted"))
+    cutoff = ntz(as_of) - F.make_dt_interval(F.lit(wait_days))
+    j = last.join(answered, "contact_email", "left").join(drafted, "contact_email", "left")
+    return (j.filter((F.col("last_sent_at") <= cutoff)
+                     & (F.col("_answered").isNull() | (F.col("_answered") < F.col("last_sent_at")))
+                     & (F.col("_drafted").isNull() | (F.col("_drafted") <= F.col("last_sent_at"))))
+            .select("contact_email", "last_sent_at", F.col("last_draft_id").cast("bigint")))

@@ -363,3 +363,9 @@ def research_gaps(spark, tables_dir):
     t = _t(spark, tables_dir)
     return E.research_gaps(t.processed_companies, t.company_research)
 
+
+
+def follow_up_candidates(spark, tables_dir):
+    """Contacts due a follow-up: last delivery a week old, unanswered, no newer draft."""
+    t = _t(spark, tables_dir)
+    return W.follow_up_candidates(t.email_drafts, t.send_log, t.replies_log, params.AS_OF, 7)
