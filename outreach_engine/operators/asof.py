@@ -31,17 +31,21 @@ def _bucket(ts: Column, micros: int) -> Column:
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-                value: str, out: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+                value: str, out: str, bucket_micros: int = HOUR_MICROS,
+                out_time: str | None = None) -> DataFrame:
     """``left`` plus column ``out``: ``value`` of the latest ``right`` row with the same
     ``key`` and ``right_ts <= left_ts`` (largest ``value`` among ties), else NULL.
 
-    Left rows with a NULL key or time get NULL.  ``right`` rows with a NULL
-    key or time are ignored.
+    With ``out_time`` the matched row's time is added too.  Left rows with a
+    NULL key or time get NULL.  ``right`` rows with a NULL key or time are
+    ignored.
     """
     cols = left.columns
     val_type = right.schema[value].dataType
     ok = F.col(key).isNotNull() & F.col(left_ts).isNotNull()
     skipped = left.filter(~ok).withColumn(out, F.lit(None).cast(val_type))
+    if out_time:
+        skipped = skipped.withColumn(out_time, F.lit(None).cast(right.schema[right_ts].dataType))
     lft = left.filter(ok).withColumn("_b", _bucket(F.col(left_ts), bucket_micros))
     rgt = (right.filter(F.col(key).isNotNull() & F.col(right_ts).isNotNull())
            .select(F.col(key).alias(key), F.col(right_ts).alias("_t"), F.col(value).alias("_v"))
@@ -67,8 +71,9 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
              .filter("_want").select(key, "_b", "_carry"))
 
     joined = inside.join(carry, [key, "_b"], "left")
-    tagged = joined.select(*[F.col("_row")[c].alias(c) for c in cols],
-                           F.greatest("_in", "_carry")["v"].alias(out))
+    match = F.greatest("_in", "_carry")
+    extra = [match["t"].alias(out_time)] if out_time else []
+    tagged = joined.select(*[F.col("_row")[c].alias(c) for c in cols], match["v"].alias(out), *extra)
     return tagged.unionByName(skipped)
 
 

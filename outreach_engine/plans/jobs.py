@@ -369,3 +369,9 @@ def follow_up_candidates(spark, tables_dir):
     """Contacts due a follow-up: last delivery a week old, unanswered, no newer draft."""
     t = _t(spark, tables_dir)
     return W.follow_up_candidates(t.email_drafts, t.send_log, t.replies_log, params.AS_OF, 7)
+
+
+def reply_latency(spark, tables_dir):
+    """Answers per intent and the hours from the answered delivery to the answer."""
+    t = _t(spark, tables_dir)
+    return P.reply_latency(t.email_drafts, t.send_log, t.replies_log, params.DEFAULT_INTENT)
