@@ -155,3 +155,31 @@ def follow_up_candidates(drafts: DataFrame, sends: DataFrame, replies: DataFrame
                      & (F.col("_answered").isNull() | (F.col("_answered") < F.col("last_sent_at")))
                      & (F.col("_drafted").isNull() | (F.col("_drafted") <= F.col("last_sent_at"))))
             .select("contact_email", "last_sent_at", F.col("last_draft_id").cast("bigint")))
+
+
+def _changed_only(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``after`` whose ``columns`` differ (NULL-safely) from ``before`` by id."""
+    old = before.select("id", *[F.col(c).alias(f"_old_{c}") for c in columns])
+    differs = None
+    for c in columns:
+        d = ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+        differs = d if differs is None else differs | d
+    return after.join(old, "id").filter(differs).select(*after.columns)
+
+
+def review_changes(drafts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Only the drafts whose content, status or send date a review changes.
+
+    For tables that support row-level MERGE: the drafts table is first cut
+    to the ids that have decisions (a semi-join on the small decision side),
+    so the full table is scanned once and never shuffled whole.
+    """
+    touched = drafts.join(decisions.select(F.col("draft_id").alias("id")).distinct(), "id", "left_semi")
+    return _changed_only(touched, apply_reviews(touched, decisions), ["draft_content", "status", "send_date"])
+
+
+def receipt_changes(drafts: DataFrame, log: DataFrame) -> DataFrame:
+    """Only the drafts whose status or send time delivery receipts change."""
+    ids = first_deliveries(log).select(F.col("draft_id").alias("id"))
+    touched = drafts.join(ids, "id", "left_semi")
+    return _changed_only(touched, record_sends(touched, log), ["status", "sent_at"])

@@ -146,3 +146,19 @@ def test_hot_contact_versions_span_partitions(spark):
     assert [i for _, _, i in ids] == list(range(43, 43 + len(out)))
     assert {(r["contact_email"], r["draft_version"]) for r in out if r["contact_email"] != "hot@x.example"} == \
         {("a@x.example", 1), ("z@x.example", 2)}
+
+
+def test_change_sets_hold_exactly_the_changed_rows(spark, sf_dir):
+    from outreach_engine.sources.tables import read_table
+    drafts = read_table(spark, sf_dir, "email_drafts")
+    decisions, log = read_table(spark, sf_dir, "review_decisions"), read_table(spark, sf_dir, "send_log")
+    key = ["id", "draft_content", "status", "send_date", "sent_at"]
+
+    def changed(after):
+        a = {r["id"]: tuple(r[c] for c in key) for r in after.collect()}
+        b = {r["id"]: tuple(r[c] for c in key) for r in drafts.collect()}
+        return {i for i in a if a[i] != b[i]}
+
+    assert {r["id"] for r in W.review_changes(drafts, decisions).collect()} == \
+        changed(W.apply_reviews(drafts, decisions))
+    assert {r["id"] for r in W.receipt_changes(drafts, log).collect()} == changed(W.record_sends(drafts, log))
