@@ -100,9 +100,12 @@ def run_stage(spark: SparkSession, requests: DataFrame, log: DataFrame | None, l
               partitions: int | None = None) -> DataFrame:
     """Call the model for unanswered requests and append every attempt to the log.
 
-    Returns the attempts written by this run, read back from storage.
+    The requests are checkpointed first: they are computed once (they are
+    used twice, to pick the relevant log rows and to call), and a retried
+    call task sees exactly the same requests.  Returns the attempts written
+    by this run, read back from storage.
     """
-    todo = new_requests(requests, log)
+    todo = new_requests(requests.checkpoint(), log)
     attempts = call_model(todo, client_factory, temperature=temperature, timeout=timeout,
                           system=system, strip=strip, partitions=partitions)
     run_path = f"{log_path}/run={uuid.uuid4().hex}"
