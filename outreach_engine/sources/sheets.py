@@ -60,3 +60,19 @@ def header_projection(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def scan_sheet(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """``sheet_scan`` bound to a table's synced columns."""
     return header_projection(sheet_scan(spark, path, fmt), spec)
+
+
+def scan_company_sheet(spark: SparkSession, path: str | None, fmt: str = "parquet") -> DataFrame:
+    """The exported "Processed Companies" tab, bound to the company sync's columns."""
+    from ..schemas import COMPANY_SPEC
+    if not path:
+        raise ValueError("no location given for the company sheet export")
+    return scan_sheet(spark, path, COMPANY_SPEC, fmt)
+
+
+def scan_research_sheet(spark: SparkSession, path: str | None, fmt: str = "parquet") -> DataFrame:
+    """The exported "Company Research" tab, bound to the research sync's columns."""
+    from ..schemas import RESEARCH_SPEC
+    if not path:
+        raise ValueError("no location given for the research sheet export")
+    return scan_sheet(spark, path, RESEARCH_SPEC, fmt)

@@ -72,3 +72,17 @@ def test_csv_export_with_title_headers_syncs(spark, tmp_path):
     state = {r["company"]: r for r in sync.next_state(
         sync.labelled_delta(sheet, empty, COMPANY_SPEC, AS_OF), COMPANY_SPEC).collect()}
     assert state["Acme"]["company_processed"] is False and state["Beta"]["email_generated"] is True
+
+
+def test_named_sheet_scans(spark, sf_dir, tmp_path):
+    import os
+
+    import pytest
+
+    from outreach_engine.sources.sheets import scan_company_sheet, scan_research_sheet
+    company = scan_company_sheet(spark, os.path.join(sf_dir, "company_sheet.parquet"))
+    assert company.columns == list(COMPANY_SPEC.sheet_columns)
+    research = scan_research_sheet(spark, os.path.join(sf_dir, "research_sheet.parquet"))
+    assert research.columns == ["_row", "company", "company_info", "contact_info"]
+    with pytest.raises(ValueError):
+        scan_company_sheet(spark, None)
