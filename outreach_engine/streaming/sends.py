@@ -26,16 +26,62 @@ def weekly_sends_stream(receipts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("sends"))
 
 
-def run_weekly_sends(spark: SparkSession, send_log_path: str, out_dir: str) -> DataFrame:
-    """Keep ``out_dir/weekly`` equal to the weekly counts of all receipts seen."""
+def weekly_sends_within(receipts: DataFrame, max_lateness: str) -> DataFrame:
+    """Like ``weekly_sends_stream`` but with state bounded by a watermark.
+
+    Receipts more than ``max_lateness`` (e.g. "30 days") behind the newest
+    one seen are dropped, and repeats are only recognised within that
+    horizon; in exchange the state holds only the open weeks and recent
+    pairs.  Weeks are Monday-aligned seven-day windows.
+    """
+    event = F.col("sent_at").cast("timestamp")
+    pairs = (receipts.filter((F.col("delivery_status") == "delivered") & F.col("sent_at").isNotNull())
+             .select("draft_id", "sent_at", event.alias("_event"))
+             .withWatermark("_event", max_lateness)
+             .dropDuplicatesWithinWatermark(["draft_id", "sent_at"]))
+    weeks = pairs.groupBy(F.window("_event", "7 days", "7 days", "4 days").alias("_w")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sends"))
+    return weeks.select(F.col("_w.start").cast("timestamp_ntz").alias("week_start"), "sends")
+
+
+def run_weekly_sends(spark: SparkSession, send_log_path: str, out_dir: str,
+                     max_lateness: str | None = None) -> DataFrame:
+    """Keep the weekly counts of all receipts seen published under ``out_dir``.
+
+    Without ``max_lateness`` every receipt counts however late it arrives
+    (complete output).  With it, state is bounded (``weekly_sends_within``)
+    and each batch's updated weeks are merged into the published counts.
+    """
     stream = parquet_stream(spark, send_log_path, SEND_LOG)
+    if max_lateness is None:
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{out_dir}/weekly")
+
+        writer = weekly_sends_stream(stream).writeStream.outputMode("complete").foreachBatch(publish)
+        run_until_caught_up(writer, f"{out_dir}/checkpoint")
+        return spark.read.parquet(f"{out_dir}/weekly")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/weekly")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prior = _latest_version(spark, out_dir, batch_id)
+        merged = batch if prior is None else prior.join(batch.select("week_start"), "week_start",
+                                                        "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{out_dir}/weekly_versions/batch_id={batch_id}")
 
-    writer = weekly_sends_stream(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = weekly_sends_within(stream, max_lateness).writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/weekly")
+    latest = _latest_version(spark, out_dir, 2**62)
+    return latest if latest is not None else spark.createDataFrame([], "week_start timestamp_ntz, sends bigint")
+
+
+def _latest_version(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
+    path = f"{out_dir}/weekly_versions"
+    if not exists(spark, path):
+        return None
+    versions = spark.read.parquet(path)
+    row = versions.filter(F.col("batch_id") < before).agg(F.max("batch_id").alias("b")).first()
+    if row is None or row["b"] is None:
+        return None
+    return versions.filter(F.col("batch_id") == row["b"]).select("week_start", "sends")
 
 
 def log_receipts_stream(receipts: DataFrame, out_dir: str):

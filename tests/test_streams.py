@@ -103,3 +103,14 @@ def test_manifest_stream_applies_multi_file_snapshots_whole(spark, sf_dir, tmp_p
     state2 = ssync.run_manifest_sync_stream(spark, manifests, stored, out, AS_OF)
     want2 = sync.next_state(sync.labelled_delta(later, want, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
     assert bag(rows(state2)) == bag(rows(want2)), diff(rows(state2), rows(want2))
+
+
+def test_bounded_weekly_sends_match_when_lateness_is_generous(spark, sf_dir, tmp_path):
+    log = read_table(spark, sf_dir, "send_log")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    split_into(log, src, 2)
+    sends.run_weekly_sends(spark, src, out, max_lateness="400 days")
+    log.limit(50).coalesce(1).write.mode("append").parquet(src)
+    got = sends.run_weekly_sends(spark, src, out, max_lateness="400 days")
+    want = R.weekly_sends(log).select("week_start", F.col("delivered").alias("sends")).filter("sends > 0")
+    assert bag(rows(got)) == bag(rows(want)), diff(rows(got), rows(want))
