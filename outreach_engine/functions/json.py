@@ -72,22 +72,46 @@ def is_empty_value(text: Column, v: Column | None = None) -> Column:
         F.lit(False))
 
 
-def field_text(v: Column, name: str) -> Column:
+def raw_fields(text: Column, names: list[str]) -> Column:
+    """The named fields of a JSON object as raw text, in one parse.
+
+    Strings come back unescaped, other values as compact JSON with the
+    object keys in their original order, missing or null fields as NULL.
+    Call it only on text that ``parse`` accepted.
+    """
+    ddl = ", ".join(f"`{n}`: string" for n in names)
+    return F.from_json(text, f"struct<{ddl}>")
+
+
+def raw_items(text: Column) -> Column:
+    """The elements of a JSON array as raw text (see ``raw_fields``)."""
+    return F.from_json(text, "array<string>")
+
+
+def field_text(v: Column, name: str, raw: Column | None = None) -> Column:
     """A field of a JSON object as text.
 
     Strings come back as they are, other values as compact JSON text, and a
-    missing or null field as NULL.
+    missing or null field as NULL.  ``raw`` (from ``raw_fields``) keeps the
+    original key order of nested objects; without it the text comes from
+    the VARIANT, whose objects list their keys sorted.
     """
+    if raw is not None:
+        return raw[name]
     return _variant_as(v, f"$.{name}", "string")
 
 
-def field_list_text(v: Column, name: str, sep: str = ", ") -> Column:
+def field_list_text(v: Column, name: str, sep: str = ", ", raw: Column | None = None) -> Column:
     """A list field flattened to text.
 
     An array gives its non-null items (strings as they are, other values as
     compact JSON) joined by ``sep``; any other value gives its text; a
     missing or null field gives the empty string.
     """
+    if raw is not None:
+        is_array_value = _variant_as(v, f"$.{name}", "array<variant>").isNotNull()
+        joined = F.array_join(raw_items(raw[name]), sep)
+        return F.coalesce(F.when(is_array_value, joined), raw[name], F.lit(""))
     items = _variant_as(v, f"$.{name}", "array<string>")
     return F.coalesce(F.array_join(items, sep), field_text(v, name), F.lit(""))
 

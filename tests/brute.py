@@ -69,7 +69,7 @@ def as_text(v):
         return None
     if isinstance(v, str):
         return v
-    return json.dumps(v, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
 def list_text(v):

@@ -5,6 +5,7 @@ import re
 import urllib.parse
 
 import pytest
+from pyspark.sql import functions as F
 
 from outreach_engine.operators import drafts as D
 from outreach_engine.plans import jobs, sync_jobs
@@ -141,7 +142,6 @@ def test_fill_template_edges(spark):
     # Made-up templates with placeholders at both ends, repeats and unknown names.
     df = spark.createDataFrame([("{a}x{b}{a}{zz}",), ("plain",), ("{}{A}{a}",), ("",)], "t string")
     values = {"a": "1", "b": None}
-    from pyspark.sql import functions as F
     m = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.coalesce(F.lit(v), F.lit("")))])
     text, _ = D.fill_template(F.col("t"), m)
     got = [r[0] for r in df.select(text).collect()]
@@ -156,13 +156,28 @@ def test_answers_keep_json_items(spark):
     log = spark.createDataFrame(
         [("r1", "synthesis", "Acme", 0, "p", "```json\n" + text + "\n```", None)],
         "request_id string, stage string, entity_key string, slot int, prompt string, response string, "
-        "error string").withColumn("called_at", F_now())
+        "error string").withColumn("called_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     r = E.parse_enrichment(log).first()
     assert r["status"] == "ok" and r["tags"] == "a, 1" and r["investors"] == "Oak, Inc."
-    assert r["linkedin_search_links"] == "one" and r["product"] == '{"a":[1,2],"b":1}'
+    assert r["linkedin_search_links"] == "one" and r["product"] == '{"b":1,"a":[1,2]}'
     assert r["recent_news"] is None
 
 
-def F_now():
-    from pyspark.sql import functions as F
-    return F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+def test_contacts_keep_positions_and_nested_text(spark):
+    # A made-up contacts answer with a nested note, a number and a string among the people.
+    from outreach_engine.operators import contacts as C
+    answer = '[{"name": "A", "note": {"y": 1, "x": [2, "é"]}}, 5, "{x}", {"email": " e@x.example ", "role": null}]'
+    log = spark.createDataFrame([("r", "contacts", "Acme", 0, "p", answer, None)],
+                                "request_id string, stage string, entity_key string, slot int, prompt string, "
+                                "response string, error string").withColumn("called_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    got = [tuple(r) for r in C.parse_contacts(log).orderBy("position").collect()]
+    assert got == [("Acme", 0, "A", None, None, None, '{"y":1,"x":[2,"é"]}'),
+                   ("Acme", 3, None, None, " e@x.example ", None, None)]
+
+
+def test_list_cells_keep_nested_items(spark):
+    # A made-up list cell holding an object, a number, a null and a padded string.
+    from outreach_engine.operators.reports import list_items
+    df = spark.createDataFrame([('[{"b": 1, "a": 2}, 3, null, "  x "]',), ('[1] tail',)], "c string")
+    got = [r[0] for r in df.select(list_items(F.col("c"))).collect()]
+    assert got == [['{"b":1,"a":2}', "3", "x"], ["[1] tail"]]
