@@ -18,7 +18,7 @@ from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import responses as RS
 from ..operators import workflow as W
-from ..schemas import ENRICHMENT_FIELDS, PROCESSED_COMPANIES, TABLE_KEYS
+from ..schemas import ENRICHMENT_FIELDS, TABLE_KEYS
 from ..session import job_dir
 from ..sources import export, sinks
 from ..sources.tables import Tables

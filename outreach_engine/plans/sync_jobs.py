@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import reports, sync
 from ..schemas import COMPANY_SPEC, RESEARCH_SPEC
