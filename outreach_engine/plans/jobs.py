@@ -375,3 +375,9 @@ def reply_latency(spark, tables_dir):
     """Answers per intent and the hours from the answered delivery to the answer."""
     t = _t(spark, tables_dir)
     return P.reply_latency(t.email_drafts, t.send_log, t.replies_log, params.DEFAULT_INTENT)
+
+
+def intent_usage(spark, tables_dir):
+    """Intents with and without templates, and how many drafts use each."""
+    t = _t(spark, tables_dir)
+    return D.intent_usage(t.email_drafts, t.intent_catalog, params.DEFAULT_INTENT)
