@@ -14,6 +14,8 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -41,7 +43,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def in_groups(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (one text at least)."""
     group, size = [], 0
     for text in texts:
@@ -57,7 +59,7 @@ def in_groups(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering up to ``max_words`` words."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000, slice_chars: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000, slice_chars: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(tokenizer_json)
@@ -80,15 +82,38 @@ class WordEncoder:
         """One array of unsigned 32-bit ids per text, in order."""
         for group in in_groups(texts):
             if self.by_word:
-                slices = [[_WORD_START.split(s) for s in self._slices(text)] for text in group]
-                self._learn({w for text in slices for words in text for w in words})
-                for text in slices:
-                    parts = [self._lookup(words) for words in text]
-                    yield parts[0] if len(parts) == 1 else np.concatenate(parts)
+                yield from self._encode_group(group)
             else:
                 for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False):
                     yield np.array(found.ids, np.uint32)
 
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Split all texts at every space and number the distinct words in one pass.
+
+        Where white space follows a space, that space is no word start; such
+        texts, and very long ones, are split with more care.
+        """
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = split.values.dictionary_encode()
+        start = pc.utf8_slice_codeunits(coded.dictionary, 0, 1)
+        odd = np.asarray(pc.or_(pc.equal(start, ""), pc.utf8_is_space(start)))
+        words = pc.binary_join_element_wise(" ", coded.dictionary, "").to_pylist()
+        bounds, codes = split.offsets.to_numpy(), coded.indices.to_numpy()
+        careful = [len(text) > self.slice_chars or bool(odd[codes[a + 1:b]].any())
+                   for text, a, b in zip(texts, bounds, bounds[1:], strict=False)]
+        firsts = [text.split(" ", 1)[0] for text in texts]
+        slices = {i: [_WORD_START.split(s) for s in self._slices(texts[i])] for i, c in enumerate(careful) if c}
+        self._learn(words, {*firsts, *(w for parts in slices.values() for part in parts for w in part)})
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        for i, first in enumerate(firsts):
+            if careful[i]:
+                yield np.concatenate([self._ids(np.fromiter(map(self.index.__getitem__, part), np.int64, len(part)))
+                                      for part in slices[i]])
+            else:
+                found = at[codes[bounds[i]:bounds[i + 1]]]
+                found[0] = self.index[first]
+                yield self._ids(found)
+
     def _slices(self, text: str) -> Iterator[str]:
         """Slices of a long text that end where a word ends."""
         at = 0
@@ -100,11 +125,13 @@ class WordEncoder:
             at = cut.start()
         yield text[at:]
 
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.index]
-        if len(self.index) + len(new) > self.max_words:
+    def _learn(self, distinct: list[str], more: set[str]) -> None:
+        """Encode the words not known yet; start over when there are too many."""
+        new = [w for w in distinct if w not in self.index]
+        if len(self.index) + len(new) + len(more) > self.max_words:
             self._forget()
-            new = list(words)
+            new = distinct
+        new = new + list(more.difference(self.index, new))
         if not new:
             return
         # Words with no other space can be encoded together: a token that
@@ -118,16 +145,13 @@ class WordEncoder:
         lengths = np.diff(np.append(starts, len(flat)))
         rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         lengths = np.concatenate([lengths, np.array([len(r) for r in rest], np.int64)])
-        for w in plain:
-            self.index[w] = len(self.index)
-        for w in other:
-            self.index[w] = len(self.index)
+        self.index.update(zip(plain + other, range(len(self.index), len(self.index) + len(new)), strict=True))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(lengths) - lengths])
         self.length = np.concatenate([self.length, lengths])
         self.ids = np.concatenate([self.ids, flat, *rest])
 
-    def _lookup(self, words: list[str]) -> np.ndarray:
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+    def _ids(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, one after the other."""
         length = self.length[at]
         end = np.cumsum(length)
         return self.ids[np.repeat(self.first[at] - end + length, length) + np.arange(end[-1])]
