@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering up to ``max_words`` words."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000, slice_chars: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 690_000, slice_chars: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(tokenizer_json)
@@ -70,14 +71,18 @@ class WordEncoder:
         self.max_words, self.slice_chars = max_words, slice_chars
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                      for i in range(self.vocab_size)])
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self, keep: int) -> None:
+        """Keep only the words met first, as those are the common ones."""
+        keep = min(keep, len(self.index))
+        self.index = dict(islice(self.index.items(), keep))
+        self.first, self.length = self.first[:keep].copy(), self.length[:keep].copy()
+        self.ids = self.ids[:self.length.sum()].copy()
+
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of unsigned 32-bit ids per text, in order."""
         for group in in_groups(texts):
@@ -129,8 +134,8 @@ class WordEncoder:
         """Encode the words not known yet; start over when there are too many."""
         new = [w for w in distinct if w not in self.index]
         if len(self.index) + len(new) + len(more) > self.max_words:
-            self._forget()
-            new = distinct
+            self._forget(self.max_words // 2 if len(new) < self.max_words // 2 else 0)
+            new = [w for w in distinct if w not in self.index]
         new = new + list(more.difference(self.index, new))
         if not new:
             return
