@@ -165,19 +165,24 @@ def _pieces(tokenizer, end_id: int | None, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer.value)
         end = np.array([] if end_id is None else [end_id], "<u4")
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                              ["doc_id", "piece", "start", "length", "ids"])
+
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows, part = [], batch.slice(at, 500)
-                texts = (t.as_py() or "" for t in part.column("text"))
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts), strict=True):
-                    ids = np.concatenate([ids, end]).astype("<u4")
-                    first = len(ids) % capacity or capacity
-                    bounds = [0, *range(first, len(ids) + 1, capacity)] if len(ids) else [0, 0]
-                    rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                columns = zip(*rows) if rows else [[]] * 5
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                                 ["doc_id", "piece", "start", "length", "ids"])
+            rows, texts = [], (t.as_py() or "" for t in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(texts), strict=True):
+                ids = np.concatenate([ids, end]).astype("<u4")
+                first = len(ids) % capacity or capacity
+                bounds = [0, *range(first, len(ids) + 1, capacity)] if len(ids) else [0, 0]
+                rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                if len(rows) > 2_000:
+                    yield table(rows)
+                    rows = []
+            yield table(rows)
 
     return cut
 

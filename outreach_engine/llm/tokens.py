@@ -44,7 +44,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], chars: int = 8_000_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (one text at least)."""
     group, size = [], 0
     for text in texts:
@@ -102,14 +102,15 @@ class WordEncoder:
         coded = split.values.dictionary_encode()
         start = pc.utf8_slice_codeunits(coded.dictionary, 0, 1)
         odd = np.asarray(pc.or_(pc.equal(start, ""), pc.utf8_is_space(start)))
-        words = pc.binary_join_element_wise(" ", coded.dictionary, "").to_pylist()
+        words = pc.binary_join_element_wise(" ", coded.dictionary.filter(pa.array(~odd)), "").to_pylist()
         bounds, codes = split.offsets.to_numpy(), coded.indices.to_numpy()
         careful = [len(text) > self.slice_chars or bool(odd[codes[a + 1:b]].any())
                    for text, a, b in zip(texts, bounds, bounds[1:], strict=False)]
         firsts = [text.split(" ", 1)[0] for text in texts]
         slices = {i: [_WORD_START.split(s) for s in self._slices(texts[i])] for i, c in enumerate(careful) if c}
         self._learn(words, {*firsts, *(w for parts in slices.values() for part in parts for w in part)})
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        at = np.zeros(len(odd), np.int64)
+        at[~odd] = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         for i, first in enumerate(firsts):
             if careful[i]:
                 yield np.concatenate([self._ids(np.fromiter(map(self.index.__getitem__, part), np.int64, len(part)))
@@ -131,26 +132,25 @@ class WordEncoder:
         yield text[at:]
 
     def _learn(self, distinct: list[str], more: set[str]) -> None:
-        """Encode the words not known yet; start over when there are too many."""
+        """Encode the words not known yet.  No word in ``distinct`` has a space but the first."""
         new = [w for w in distinct if w not in self.index]
         if len(self.index) + len(new) + len(more) > self.max_words:
             self._forget(self.max_words // 2 if len(new) < self.max_words // 2 else 0)
             new = [w for w in distinct if w not in self.index]
-        new = new + list(more.difference(self.index, new))
-        if not new:
+        more = more.difference(self.index, new)
+        if not new and not more:
             return
         # Words with no other space can be encoded together: a token that
         # begins with a space then marks where the next word begins.
-        plain = [w for w in new if w.rfind(" ") == 0]
-        other = [w for w in new if w.rfind(" ") != 0]
-        joined = ["".join(plain[i:i + _JOINED]) for i in range(0, len(plain), _JOINED)]
+        joined = ["".join(new[i:i + _JOINED]) for i in range(0, len(new), _JOINED)]
         ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
         flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
         starts = np.flatnonzero(self.starts_word[flat])
         lengths = np.diff(np.append(starts, len(flat)))
-        rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(list(more), add_special_tokens=False)]
         lengths = np.concatenate([lengths, np.array([len(r) for r in rest], np.int64)])
-        self.index.update(zip(plain + other, range(len(self.index), len(self.index) + len(new)), strict=True))
+        new += more
+        self.index.update(zip(new, range(len(self.index), len(self.index) + len(lengths)), strict=True))
         self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(lengths) - lengths])
         self.length = np.concatenate([self.length, lengths])
         self.ids = np.concatenate([self.ids, flat, *rest])
