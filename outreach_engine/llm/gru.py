@@ -33,7 +33,7 @@ START = CLASSES - 1
 HIDDEN = 16
 KNOWN_WORDS = 100_000
 ROUNDS = 3
-LANES, WINDOW, RATE = 128, 16, 0.015
+LANES, WINDOW, RATE = 256, 16, 0.02
 END = b""
 
 
@@ -73,6 +73,23 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word", "ending").agg(F.sum("n").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int = KNOWN_WORDS) -> list:
+    """Up to ``most`` of the most frequent words, most frequent first.
+
+    A short table of how many words have about which count gives the lowest
+    count to take, so that only the words taken reach the driver.
+    """
+    steps = counts.groupBy(F.floor(F.log2("c") * 8).alias("step")).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("c"))
+    least, size = None, 0
+    for row in sorted(steps.collect(), key=lambda r: -r["step"]):
+        size += row["n"]
+        if size > most:
+            break
+        least = row["c"]
+    taken = counts.filter(F.col("c") >= F.lit(least)).collect()
+    return sorted(taken, key=lambda r: (-r["c"], bytes(r["word"])))
+
+
 def _encode(known, base_unseen: float):
     """Documents as class ids; words outside the broadcast table count as never seen until a join corrects that."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +153,6 @@ def step(w: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray) -> tuple[np.nda
     return h + z * (c - h), z, r, c
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
 def window_gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Gradient of the mean loss over one window (steps x lanes), the last state and the loss.
 
@@ -156,12 +168,16 @@ def window_gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, h: n
         kept.append(gates)
         states.append(h)
     flat = np.concatenate(states)
-    logp = log_softmax(flat @ w["output"] + w["bias"])
+    # Logits are sums of a few bounded terms, so their exponentials stay in range.
+    d = flat @ w["output"]
+    d += w["bias"]
     at = np.arange(len(flat)), y.ravel()
-    loss = -float(logp[at].mean())
-    d = np.exp(logp)
-    d[at] -= 1
-    d /= len(flat)
+    picked = d[at]
+    np.exp(d, out=d)
+    total = d.sum(axis=1)
+    loss = float((np.log(total) - picked).mean())
+    d *= (1 / (len(flat) * total))[:, None]
+    d[at] -= np.float32(1 / len(flat))
     grad = np.zeros(SIZE, np.float32)
     g = unpack(grad)
     g["output"][:], g["bias"][:] = flat.T @ d, d.sum(axis=0)
@@ -180,9 +196,10 @@ def window_gradient(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, h: n
         dinputs[t] = np.concatenate([dgates, dc], axis=1)
         dh = dh * (1 - z) + dreset * r + dgates @ w["gates"].T
         dh[x[t] == START] = 0
-    one_hot = np.zeros((x.size, CLASSES), np.float32)
-    one_hot[np.arange(x.size), x.ravel()] = 1
-    g["input"][:] = one_hot.T @ dinputs.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(x.ravel(), kind="stable")
+    read = x.ravel()[order]
+    starts = np.flatnonzero(np.concatenate([[True], read[1:] != read[:-1]]))
+    g["input"][read[starts]] = np.add.reduceat(dinputs.reshape(-1, 3 * HIDDEN)[order], starts, axis=0)
     return grad, h, loss
 
 
@@ -241,10 +258,11 @@ def log_likelihoods(weights: np.ndarray, documents: list[bytes]) -> np.ndarray:
     total = np.zeros(len(order))
     for t, n in enumerate(running.tolist()):
         h, *_ = step(w, x[:n], h[:n])
-        logits = h @ w["output"] + w["bias"]
+        logits = h @ w["output"]
+        logits += w["bias"]
         x = flat[first[:n] + t]
-        # Logits are sums of a few bounded terms, so their exponentials stay in range.
-        total[:n] += logits[np.arange(n), x] - np.log(np.exp(logits).sum(axis=1))
+        picked = logits[np.arange(n), x]
+        total[:n] += picked - np.log(np.exp(logits, out=logits).sum(axis=1))
     out = np.empty(len(order))
     out[order] = total
     return out
@@ -305,7 +323,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     totals = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     n, v = totals["n"], totals["v"]
     # A fixed number of the most frequent words is held by every task; the rest are joined.
-    top = counts.orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).collect()
+    top = frequent_words(counts)
     single = {bytes(r["word"]): i for i, r in enumerate(top[:SINGLE])}
     rest = counts.join(F.broadcast(spark.createDataFrame([(bytearray(w),) for w in single], "word binary")), "word", "left_anti")
     shared = {r["ending"]: r for r in rest.groupBy("ending").agg(
