@@ -121,7 +121,7 @@ def review_backlog(drafts: DataFrame, default_intent: str = "networking") -> Dat
 
 
 def stuck_outbox(drafts: DataFrame, sends: DataFrame, as_of: dt.datetime | str, grace_days: int = 2) -> DataFrame:
-    """Due drafts with no delivered receipt whose send date passed ``grace_days`` ago.
+    """Due drafts with no delivered receipt whose send date is more than ``grace_days`` ago.
 
     A draft without a send date is due at once, so it is stuck after
     ``grace_days`` from its creation.
@@ -129,7 +129,7 @@ def stuck_outbox(drafts: DataFrame, sends: DataFrame, as_of: dt.datetime | str,
     cutoff = ntz(as_of) - F.make_dt_interval(F.lit(grace_days))
     got = delivered(sends).select("draft_id").distinct()
     due = drafts.filter((F.col("status") == "approved")
-                        & (F.coalesce("send_date", "created_at") <= cutoff))
+                        & (F.coalesce("send_date", "created_at") < cutoff))
     return (due.join(got, due["id"] == got["draft_id"], "left_anti")
             .select("id", "company", "contact_email", "send_date", "created_at"))
 

@@ -75,23 +75,24 @@ def call_model(requests: DataFrame, client_factory: Callable, *, temperature: fl
     result is lazy and must be written once before it is read twice.
     """
     reqs = requests.select("request_id", "stage", "entity_key", F.col("slot").cast("int"), "prompt")
-    if partitions:
-        reqs = reqs.repartition(partitions, "request_id")
+    reqs = reqs.repartition(partitions or reqs.sparkSession.sparkContext.defaultParallelism, "request_id")
     return reqs.mapInPandas(_caller(client_factory, system, temperature, timeout, strip),
                             MODEL_RESPONSES)
 
 
 def new_requests(requests: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Requests without a usable response in the log.
+    """Requests whose stage, entity and slot have no usable response in the log.
 
-    Only log rows of these request ids are classified, so a run does not
-    parse the whole log.
+    The wording or settings of a request may have changed since it was
+    answered; the answer still stands.  Only log rows of these entities are
+    classified, so a run does not parse the whole log.
     """
     if log is None:
         return requests
-    relevant = log.join(requests.select("request_id").distinct(), "request_id", "left_semi")
-    done = answered_requests(relevant).select("request_id")
-    return requests.join(done, "request_id", "left_anti")
+    asked = ["stage", "entity_key", "slot"]
+    relevant = log.join(requests.select(*asked).distinct(), asked, "left_semi")
+    done = answered_requests(relevant).select(*asked).distinct()
+    return requests.join(done, asked, "left_anti")
 
 
 def run_stage(spark: SparkSession, requests: DataFrame, log: DataFrame | None, log_path: str,

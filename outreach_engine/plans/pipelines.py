@@ -25,7 +25,7 @@ SYNTHESIS_TEMPERATURE = 0.7
 CONTACTS_TEMPERATURE = 0.3
 DRAFT_TEMPERATURE = 0.6
 CALL_TIMEOUT = 30.0
-SYNTHESIS_SYSTEM = "You are a careful company researcher."
+SYNTHESIS_SYSTEM = "Turn research notes into one accurate company record."
 DRAFT_SYSTEM = "You write short, plain-text outreach emails."
 
 
@@ -66,14 +66,12 @@ def enrich_pending_companies(spark: SparkSession, companies: DataFrame, stored_l
     log makes no calls.
     """
     log_path = log_path or f"{out_dir}/responses"
-    answer_questions(spark, companies, stored_log, log_path, client_factory, partitions)
-    synthesize_enrichment(spark, companies, stored_log, log_path, client_factory, partitions)
+    answers = answer_questions(spark, companies, stored_log, log_path, client_factory, partitions)
+    records = synthesize_enrichment(spark, companies, stored_log, log_path, client_factory, partitions)
     log = _full_log(spark, stored_log, log_path)
     synthesis = log.filter(F.col("stage") == "synthesis")
     parsed = E.parse_enrichment(E.for_entities(synthesis, E.pending_companies(companies))).checkpoint()
-    errors = E.enrichment_errors(companies, parsed, as_of, on_error).unionByName(
-        RS.error_log(read_log(spark, log_path)))
-    errors.write.mode(mode).parquet(f"{out_dir}/api_errors_log")
+    RS.error_log(answers.unionByName(records)).write.mode(mode).parquet(f"{out_dir}/api_errors_log")
     state = E.apply_enrichment(companies, parsed, as_of, on_error)
     return sinks.write_state(state, f"{out_dir}/processed_companies", "processed_companies", mode)
 

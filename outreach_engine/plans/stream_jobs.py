@@ -15,8 +15,9 @@ from .params import AS_OF
 def stream_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply company sheet exports as they arrive; returns processed_companies."""
     initial = read_table(spark, tables_dir, "processed_companies")
-    return stream_sync_mod.run_sync_stream(spark, table_path(tables_dir, "company_sheet"), initial,
-                                           job_dir(spark, "stream_sync"), AS_OF, COMPANY_SPEC)
+    out_dir = job_dir(spark, "stream_sync")
+    stream_sync_mod.announce(spark, f"{out_dir}/manifests", table_path(tables_dir, "company_sheet"), AS_OF)
+    return stream_sync_mod.run_manifest_sync_stream(spark, f"{out_dir}/manifests", initial, out_dir, AS_OF, COMPANY_SPEC)
 
 
 def stream_weekly_sends(spark: SparkSession, tables_dir: str) -> DataFrame:

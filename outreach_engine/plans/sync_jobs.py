@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import reports, sync
 from ..schemas import COMPANY_SPEC, RESEARCH_SPEC
 from ..session import job_dir
-from ..sources.tables import read_table
+from ..sources.sheets import scan_sheet
+from ..sources.tables import read_table, table_path
 from .params import AS_OF
 
 
+def _sheet(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
+    return scan_sheet(spark, table_path(tables_dir, spec.sheet), spec)
+
+
 def _inputs(spark: SparkSession, tables_dir: str, spec):
-    return read_table(spark, tables_dir, spec.sheet), read_table(spark, tables_dir, spec.table)
+    return _sheet(spark, tables_dir, spec), read_table(spark, tables_dir, spec.table)
 
 
 def latest_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The company export with the row furthest down winning per company."""
-    sheet = read_table(spark, tables_dir, "company_sheet")
-    return sync.latest_rows(sheet, COMPANY_SPEC)
+    return sync.latest_rows(_sheet(spark, tables_dir, COMPANY_SPEC), COMPANY_SPEC)
 
 
 def sheet_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company sheet rows a sync would refuse, with the reason."""
-    return sync.quarantine(read_table(spark, tables_dir, "company_sheet"), COMPANY_SPEC)
+    return sync.quarantine(_sheet(spark, tables_dir, COMPANY_SPEC), COMPANY_SPEC)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +50,9 @@ def delta_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sync_one(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
     sheet, stored = _inputs(spark, tables_dir, spec)
-    result = sync.sync_table(spark, sheet, stored, spec, AS_OF, job_dir(spark, f"sync_{spec.table}"))
+    out_dir = job_dir(spark, f"sync_{spec.table}")
+    result = sync.sync_table(spark, sheet, stored, spec, AS_OF, out_dir)
+    result.counts.write.parquet(f"{out_dir}/counts")
     return spark.read.parquet(result.state_path)
 
 

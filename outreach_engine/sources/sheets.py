@@ -38,7 +38,9 @@ def sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 def header_projection(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Pick the synced columns by header; absent headers give NULL.
 
-    Extra columns are dropped.  ``_row`` is cast to BIGINT for ordering.
+    Extra columns are dropped.  ``_row`` is cast to BIGINT for ordering; an
+    export without it is refused, as nothing else says which of a company's
+    rows stands further down.
     """
     present = set(raw.columns)
     cols = []
@@ -54,6 +56,8 @@ def header_projection(raw: DataFrame, spec: TableSpec) -> DataFrame:
         cols.append(c.cast(typ).alias(name))
     if spec.key not in present and title_header(spec.key) not in present:
         raise ValueError(f"sheet for {spec.table} has no '{title_header(spec.key)}' header")
+    if spec.order not in present:
+        raise ValueError(f"sheet for {spec.table} has no '{spec.order}' column with the row numbers")
     return raw.select(*cols)
 
 

@@ -20,13 +20,6 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """``parquet_stream`` plus each row's source file and its modification time."""
-    return parquet_stream(spark, path, schema, max_files_per_trigger).select(
-        "*", "_metadata.file_path", "_metadata.file_modification_time")
-
-
 def run_until_caught_up(writer, checkpoint: str):
     """Process everything available now, then stop; restarts resume from ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

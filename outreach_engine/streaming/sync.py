@@ -1,12 +1,9 @@
 """Apply sheet exports as they arrive.
 
-Two ways to learn that a snapshot is complete:
-
-* one file per export (``run_sync_stream``): a file appears whole, so each
-  file is one complete snapshot;
-* a manifest per export (``run_manifest_sync_stream``): the exporter writes
-  a small manifest row naming the snapshot folder after the folder is
-  complete, so snapshots may have any number of part files.
+An export may have any number of part files, so a stream of its files cannot
+tell when it is complete.  The exporter therefore ends by writing a manifest
+row that names the finished export (``announce``), and the stream reads
+manifests.
 
 A micro-batch may bring several snapshots; only the newest is applied, so a
 company is never deleted because its row belongs to a snapshot still being
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import sync
 from ..schemas import COMPANY_SPEC, TableSpec
 from ..sources.tables import exists, read_path
-from .common import file_stream, run_until_caught_up
+from .common import run_until_caught_up
 
 
 def _last_commit_before(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
@@ -54,22 +51,14 @@ def _apply_snapshot(spark: SparkSession, snap: DataFrame, name: str, batch_id: i
      .write.mode("overwrite").parquet(f"{out_dir}/commits/batch={batch_id}"))
 
 
-def apply_snapshots(spark: SparkSession, snapshots: DataFrame, initial: DataFrame, out_dir: str,
-                    as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC):
-    """Stream writer that syncs the newest whole-file snapshot of every batch."""
-    cols = list(spec.sheet_columns)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max_by("file_path", F.struct("file_modification_time", "file_path"))
-                           .alias("f")).first()["f"]
-        if newest is not None:
-            snap = batch.filter(F.col("file_path") == newest).select(*cols)
-            _apply_snapshot(spark, snap, newest, batch_id, initial, out_dir, as_of, spec)
-
-    return snapshots.writeStream.foreachBatch(apply)
+MANIFEST = "snapshot_path string, written_at timestamp_ntz, format string"
 
 
-MANIFEST = "snapshot_path string, written_at timestamp_ntz, format string"
+def announce(spark: SparkSession, manifest_dir: str, snapshot_path: str, written_at: dt.datetime,
+             fmt: str = "parquet") -> None:
+    """Tell the stream that the export at ``snapshot_path`` is complete."""
+    row = spark.createDataFrame([(snapshot_path, written_at, fmt)], MANIFEST)
+    row.coalesce(1).write.mode("append").json(manifest_dir)
 
 
 def apply_manifests(spark: SparkSession, manifests: DataFrame, initial: DataFrame, out_dir: str,
@@ -95,12 +84,3 @@ def run_manifest_sync_stream(spark: SparkSession, manifest_dir: str, initial: Da
                         f"{out_dir}/checkpoint")
     return current_state(spark, out_dir, initial, spec)
 
-
-def run_sync_stream(spark: SparkSession, sheet_path: str, initial: DataFrame, out_dir: str,
-                    as_of: dt.datetime | str, spec: TableSpec = COMPANY_SPEC) -> DataFrame:
-    """Apply every export under ``sheet_path`` available now; returns the state."""
-    from ..schemas import ALL_SCHEMAS
-    stream = file_stream(spark, sheet_path, ALL_SCHEMAS[spec.sheet])
-    run_until_caught_up(apply_snapshots(spark, stream, initial, out_dir, as_of, spec),
-                        f"{out_dir}/checkpoint")
-    return current_state(spark, out_dir, initial, spec)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from outreach_engine.operators import reports as R
 from outreach_engine.operators import sync
 from outreach_engine.operators import workflow as W
+from outreach_engine.plans import stream_jobs
 from outreach_engine.schemas import COMPANY_SPEC
 from outreach_engine.sources.tables import read_table
 from outreach_engine.streaming import replies, sends
@@ -66,20 +67,15 @@ def test_receipt_stream_matches_batch(spark, sf_dir, tmp_path):
     assert logged.count() == logged.distinct().count() == log.select(*W.RECEIPT_KEY).distinct().count()
 
 
-def test_sync_stream_applies_only_the_newest_snapshot(spark, sf_dir, tmp_path):
+def test_sync_stream_takes_a_sheet_of_several_files_whole(spark, sf_dir, tmp_path):
     sheet = read_table(spark, sf_dir, "company_sheet")
     stored = read_table(spark, sf_dir, "processed_companies")
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    sheet.coalesce(1).write.mode("append").parquet(src)
-    state = ssync.run_sync_stream(spark, src, stored, out, AS_OF)
+    stored.write.parquet(str(tmp_path / "processed_companies.parquet"))
+    sheet.repartition(4).write.parquet(str(tmp_path / "company_sheet.parquet"))
     want = sync.next_state(sync.labelled_delta(sheet, stored, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
-    assert bag(rows(state)) == bag(rows(want)), diff(rows(state), rows(want))
-    # A smaller later snapshot arrives after a restart: it replaces the first one.
-    later = sheet.filter(F.col("_row") % 2 == 0)
-    later.coalesce(1).write.mode("append").parquet(src)
-    state2 = ssync.run_sync_stream(spark, src, stored, out, AS_OF)
-    want2 = sync.next_state(sync.labelled_delta(later, want, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
-    assert bag(rows(state2)) == bag(rows(want2)), diff(rows(state2), rows(want2))
+    for folder in (str(tmp_path), sf_dir):
+        got = stream_jobs.stream_sync(spark, folder)
+        assert bag(rows(got)) == bag(rows(want)), diff(rows(got), rows(want))
 
 
 def test_manifest_stream_applies_multi_file_snapshots_whole(spark, sf_dir, tmp_path):
@@ -92,8 +88,7 @@ def test_manifest_stream_applies_multi_file_snapshots_whole(spark, sf_dir, tmp_p
     later.repartition(3).write.parquet(second)
 
     def announce(path, at):
-        spark.createDataFrame([(path, at, "parquet")], ssync.MANIFEST).coalesce(1) \
-            .write.mode("append").json(manifests)
+        ssync.announce(spark, manifests, path, at)
 
     announce(first, dt.datetime(2024, 6, 1))
     state = ssync.run_manifest_sync_stream(spark, manifests, stored, out, AS_OF)
