@@ -44,7 +44,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def in_groups(texts: Iterable[str], chars: int = 8_000_000) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (one text at least)."""
     group, size = [], 0
     for text in texts:
@@ -60,7 +60,7 @@ def in_groups(texts: Iterable[str], chars: int = 8_000_000) -> Iterator[list[str
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering up to ``max_words`` words."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 690_000, slice_chars: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 345_000, slice_chars: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(tokenizer_json)
