@@ -21,7 +21,15 @@ def _unsigned_crc(ids: str):
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of at most 1024 tokens: one row per piece with its place."""
-    cut = packing.token_pieces(storage.documents(spark, tables_dir), SEQUENCE_TOKENS, end_id=END_ID)
+    return pack_kept(spark, storage.documents(spark, tables_dir), tables_dir)
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents in sequences of at most 1024 tokens: which part of which document stands where.
+
+    The ids themselves are left out, so that packing only shuffles places.
+    """
+    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID)
     packed = packing.pack(cut.select("doc_id", "piece", "start", "length", _unsigned_crc("ids")), SEQUENCE_TOKENS)
     return packed.withColumn("length", F.col("length").cast("long"))
 
@@ -116,9 +124,3 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     found = secrets.find_secrets(docs, F.col("source"), _repository())
     text = F.when(F.size("spans") > 0, secrets.redacted("text", "spans")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
-
-
-def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents in sequences of at most 1024 tokens, ids included."""
-    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID)
-    return packing.pack(cut, SEQUENCE_TOKENS)

@@ -183,6 +183,7 @@ def _pieces(tokenizer, end_id: int | None, capacity: int):
                     yield table(rows)
                     rows = []
             yield table(rows)
+        words.forget()
 
     return cut
 

@@ -104,6 +104,7 @@ def _segments(tokenizer, end_id: int | None, segment_ids: int):
                     doc_ids, arrays, size = [], [], 0
         if doc_ids:
             yield flush()
+        words.forget()
 
     return write
 

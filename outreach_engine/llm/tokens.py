@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding each distinct word once per worker.
+"""Token ids of whole texts, encoding common words once per task.
 
 A byte-level BPE vocabulary splits text into words that carry their leading
 space.  A split before a space that a non-space follows is therefore never
@@ -37,7 +37,7 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None):
 
 
 def encoder(tokenizer_json: str) -> WordEncoder:
-    """This worker process's encoder; later tasks reuse the words it has seen."""
+    """This worker process's encoder.  A task that is done with it calls ``forget``, as the process lives on."""
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders[key] = WordEncoder(tokenizer_json)
@@ -76,7 +76,7 @@ class WordEncoder:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _forget(self, keep: int) -> None:
+    def forget(self, keep: int = 0) -> None:
         """Keep only the words met first, as those are the common ones."""
         keep = min(keep, len(self.index))
         self.index = dict(islice(self.index.items(), keep))
@@ -135,7 +135,7 @@ class WordEncoder:
         """Encode the words not known yet.  No word in ``distinct`` has a space but the first."""
         new = [w for w in distinct if w not in self.index]
         if len(self.index) + len(new) + len(more) > self.max_words:
-            self._forget(self.max_words // 2 if len(new) < self.max_words // 2 else 0)
+            self.forget(self.max_words // 2 if len(new) < self.max_words // 2 else 0)
             new = [w for w in distinct if w not in self.index]
         more = more.difference(self.index, new)
         if not new and not more:
