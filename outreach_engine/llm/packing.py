@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .tokens import encoder, shared_tokenizer
+from .tokens import encoder, release, shared_tokenizer
 
 PIECE = "doc_id bigint, piece int, start bigint, length int, ids binary"
 
@@ -183,7 +183,8 @@ def _pieces(tokenizer, end_id: int | None, capacity: int):
                     yield table(rows)
                     rows = []
             yield table(rows)
-        words.forget()
+        del words
+        release()
 
     return cut
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_dir
-from .tokens import encoder, shared_tokenizer
+from .tokens import encoder, release, shared_tokenizer
 
 SEGMENT_IDS = 2_000_000
 SEGMENT = ("part int, segment int, part_offset bigint, n_ids bigint, id_bytes int, "
@@ -104,7 +104,8 @@ def _segments(tokenizer, end_id: int | None, segment_ids: int):
                     doc_ids, arrays, size = [], [], 0
         if doc_ids:
             yield flush()
-        words.forget()
+        del words
+        release()
 
     return write
 

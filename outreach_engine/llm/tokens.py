@@ -8,6 +8,8 @@ seen before can be reused.  The ids are those of encoding the text in one go.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 import os
 import re
@@ -37,13 +39,27 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None):
 
 
 def encoder(tokenizer_json: str) -> WordEncoder:
-    """This worker process's encoder.  A task that is done with it calls ``forget``, as the process lives on."""
+    """This worker process's encoder.  A task that is done with it calls ``release``."""
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders[key] = WordEncoder(tokenizer_json)
     return _encoders[key]
 
 
+def release() -> None:
+    """Drop this process's encoders and give their memory back to the system.
+
+    A worker process lives on after a task and would hold the memory while
+    other stages need it.
+    """
+    _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (one text at least)."""
     group, size = [], 0
