@@ -26,6 +26,7 @@ _BASE = np.uint64(0x100000001B3)
 LEAST_SCORE = -1e5
 #: Score of a character that only byte pieces can spell, per byte: below any piece.
 BYTE_SCORE = -1e6
+LONGEST_WORD = 4_000
 _vocabularies: dict[int, PieceVocabulary] = {}
 
 
@@ -51,6 +52,8 @@ class PieceVocabulary:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
         self.bytes_from = self.pieces.index("<0x00>")
+        self.spelling = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        self.spelling[self.bytes_from:self.bytes_from + 256] = [bytes([b]) for b in range(256)]
         by_length = defaultdict(list)
         for i, piece in enumerate(self.pieces):
             if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i)):
@@ -99,7 +102,7 @@ class PieceVocabulary:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; spaces are written as ``▁`` and one is put in front."""
         split = [_WORD_END.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        split = [list(self._short(words)) for words in split]
+        split = [words if max(map(len, words), default=0) <= LONGEST_WORD else list(self._short(words)) for words in split]
         words = {w for words in split for w in words}
         if len(self.known) + len(words) > self.max_words:
             self.known = {}
@@ -113,7 +116,7 @@ class PieceVocabulary:
                 known.update(zip(group, self.best_pieces(group), strict=True))
         return [np.array([i for w in words for i in known[w]], np.int32) for words in split]
 
-    def _short(self, words: list[str], longest: int = 4_000) -> Iterator[str]:
+    def _short(self, words: list[str], longest: int = LONGEST_WORD) -> Iterator[str]:
         """Words as they are; strings of thousands of characters without a space in slices."""
         for word in words:
             for at in range(0, len(word), longest):
@@ -121,13 +124,7 @@ class PieceVocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids spell."""
-        out = bytearray()
-        for i in ids:
-            if self.bytes_from <= i < self.bytes_from + 256:
-                out.append(i - self.bytes_from)
-            else:
-                out += self.pieces[i].replace(SPACE, " ").encode("utf-8", "surrogatepass")
-        return out.decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def vocabulary(model: bytes) -> PieceVocabulary:
