@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import gru, html_text, packing, pieces, repetition, secrets, sharding, simhash, storage, token_files
+from . import gru, html_text, packing, pieces, repetition, secrets, sharding, simhash, storage, token_files, tokens
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -21,15 +21,16 @@ def _unsigned_crc(ids: str):
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of at most 1024 tokens: one row per piece with its place."""
-    return pack_kept(spark, storage.documents(spark, tables_dir), tables_dir)
+    return pack_kept(spark, storage.documents(spark, tables_dir), tables_dir, tokens.MAX_WORDS)
 
 
-def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str, max_words: int = 100_000) -> DataFrame:
     """Documents in sequences of at most 1024 tokens: which part of which document stands where.
 
     The ids themselves are left out, so that packing only shuffles places.
+    After other stages their Python workers still hold memory, so the default word memory is small.
     """
-    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID)
+    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=max_words)
     packed = packing.pack(cut.select("doc_id", "piece", "start", "length", _unsigned_crc("ids")), SEQUENCE_TOKENS)
     return packed.withColumn("length", F.col("length").cast("long"))
 

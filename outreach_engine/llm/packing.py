@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .tokens import encoder, release, shared_tokenizer
+from .tokens import MAX_WORDS, encoder, release, shared_tokenizer
 
 PIECE = "doc_id bigint, piece int, start bigint, length int, ids binary"
 
@@ -161,9 +161,9 @@ def _without(left: Counter, size: int) -> Counter:
     return rest
 
 
-def _pieces(tokenizer, end_id: int | None, capacity: int):
+def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer.value)
+        words = encoder(tokenizer.value, max_words)
         end = np.array([] if end_id is None else [end_id], "<u4")
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
 
@@ -189,13 +189,16 @@ def _pieces(tokenizer, end_id: int | None, capacity: int):
     return cut
 
 
-def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int | None = None,
+                 max_words: int = MAX_WORDS) -> DataFrame:
     """Each document's ids; those longer than ``capacity`` are cut, the first piece taking the remainder.
 
     A NULL text counts as empty.  ``ids`` holds little-endian unsigned 32-bit integers.
+    Each worker remembers the ids of up to ``max_words`` words: fewer need less memory and more time.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pieces(tokenizer, end_id, capacity), PIECE)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        _pieces(tokenizer, end_id, capacity, max_words), PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 _WORD_START = re.compile(r"(?= \S)")
 _JOINED = 500
+MAX_WORDS = 345_000
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -38,11 +39,12 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoder(tokenizer_json: str) -> WordEncoder:
+def encoder(tokenizer_json: str, max_words: int = MAX_WORDS) -> WordEncoder:
     """This worker process's encoder.  A task that is done with it calls ``release``."""
-    key = hash(tokenizer_json)
+    key = hash((tokenizer_json, max_words))
     if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
+        release()  # earlier tasks of other kinds may have left memory behind
+        _encoders[key] = WordEncoder(tokenizer_json, max_words)
     return _encoders[key]
 
 
@@ -60,7 +62,7 @@ def release() -> None:
         trim(0)
 
 
-def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (one text at least)."""
     group, size = [], 0
     for text in texts:
@@ -76,7 +78,7 @@ def in_groups(texts: Iterable[str], chars: int = 4_000_000) -> Iterator[list[str
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering up to ``max_words`` words."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 345_000, slice_chars: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = MAX_WORDS, slice_chars: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         setup = json.loads(tokenizer_json)
@@ -101,7 +103,7 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of unsigned 32-bit ids per text, in order."""
-        for group in in_groups(texts):
+        for group in in_groups(texts, min(4_000_000, 12 * self.max_words)):
             if self.by_word:
                 yield from self._encode_group(group)
             else:
@@ -158,8 +160,8 @@ class WordEncoder:
             return
         # Words with no other space can be encoded together: a token that
         # begins with a space then marks where the next word begins.
-        joined = ["".join(new[i:i + _JOINED]) for i in range(0, len(new), _JOINED)]
-        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        joined = ("".join(new[i:i + _JOINED]) for i in range(0, len(new), _JOINED))
+        ids = [np.array(self.tokenizer.encode(words, add_special_tokens=False).ids, np.uint32) for words in joined]
         flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
         starts = np.flatnonzero(self.starts_word[flat])
         lengths = np.diff(np.append(starts, len(flat)))
