@@ -4,9 +4,13 @@ Parsing uses ``try_parse_json`` (the VARIANT type): it rejects single quotes
 and repeated keys, but reads only the first value of its input and ignores
 what follows.  ``parse`` therefore parses the text wrapped in ``[`` and
 ``]`` and accepts it only when that is an array of exactly one element: a
-second value or trailing text makes the wrapped form invalid or longer.
+second value or trailing text makes the wrapped form invalid or longer.  The
+text must also parse inside an object, as no text can close both wrappers.
 The gates also require objects and arrays to start and end with their
 brackets.
+
+Arrays are read with ``from_json`` instead, which allows a repeated key inside
+an element; its last value counts.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from .text import strip_ws
 
 _FENCE = r"(?s)^```[^\n]*\n(.*)\n```$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unfence(c: Column) -> Column:
@@ -33,7 +38,8 @@ def parse(text: Column) -> Column:
     """VARIANT of JSON text holding exactly one value, NULL otherwise."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(one & as_field.isNotNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _variant_as(v: Column, path: str, type_ddl: str) -> Column:
@@ -54,11 +60,12 @@ def is_nonempty_object(text: Column, v: Column | None = None) -> Column:
             & v.isNotNull() & F.coalesce(object_key_count(v) > 0, F.lit(False)))
 
 
-def is_array(text: Column, v: Column | None = None) -> Column:
-    """Text (already unfenced) is a JSON array."""
-    v = parse(text) if v is None else v
-    return (F.coalesce(text.startswith("[") & text.endswith("]"), F.lit(False))
-            & _variant_as(v, "$", "array<variant>").isNotNull())
+def is_array(text: Column) -> Column:
+    """Text (already unfenced) is a JSON array; its objects may repeat keys."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: string>", _STRICT)
+    return F.coalesce(text.startswith("[") & text.endswith("]") & (F.size(listed) == 1)
+                      & as_field["v"].isNotNull(), F.lit(False))
 
 
 def is_empty_value(text: Column, v: Column | None = None) -> Column:
@@ -116,22 +123,21 @@ def field_list_text(v: Column, name: str, sep: str = ", ", raw: Column | None =
     return F.coalesce(F.array_join(items, sep), field_text(v, name), F.lit(""))
 
 
-def array_items(v: Column) -> Column:
-    """Elements of a JSON array as an ARRAY<VARIANT>; NULL for non-arrays."""
-    return _variant_as(v, "$", "array<variant>")
+def typed_items(text: Column) -> Column:
+    """The elements of a JSON array as structs of ``item`` (raw text) and ``is_object``.
 
-
-def is_object_variant(v: Column) -> Column:
-    return _variant_as(v, "$", "map<string,variant>").isNotNull()
+    As raw text, a string holding ``{}`` looks like an object.  The kind is
+    therefore read from a copy of the array whose strings are all emptied.
+    """
+    emptied = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), r'"[^"]*"', '""')
+    return F.zip_with(raw_items(text), raw_items(emptied), lambda item, kind: F.struct(
+        item.alias("item"), F.coalesce(kind.startswith("{"), F.lit(False)).alias("is_object")))
 
 
-def with_parsed(df, response: str = "response", when: Column | None = None):
+def with_parsed(df, response: str = "response"):
     """Add ``_text`` (unfenced response) and ``_v`` (its parse) once per row.
 
     Later expressions refer to these columns, so each response is stripped,
-    unfenced and parsed once.  ``when`` limits parsing to the rows that need it.
+    unfenced and parsed once.
     """
-    text = unfence(F.col(response))
-    if when is not None:
-        text = F.when(when, text)
-    return df.withColumn("_text", text).withColumn("_v", parse(F.col("_text")))
+    return df.withColumn("_text", unfence(F.col(response))).withColumn("_v", parse(F.col("_text")))

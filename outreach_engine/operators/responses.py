@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import is_array, is_nonempty_object, with_parsed
+from ..functions.json import is_array, is_nonempty_object, parse, unfence
 from ..functions.time import newest_first
 
 UNPARSEABLE = "unparseable response"
@@ -30,11 +30,11 @@ def answered() -> Column:
 
 
 def usable() -> Column:
-    """Usability of an attempt; needs the ``_text``/``_v`` columns of ``with_parsed``."""
+    """Usability of an attempt; needs the ``_text``/``_v`` columns of ``classify``."""
     stage = F.col("stage")
     text, v = F.col("_text"), F.col("_v")
     return answered() & (F.when(stage == "synthesis", is_nonempty_object(text, v))
-                         .when(stage == "contacts", is_array(text, v))
+                         .when(stage == "contacts", is_array(text))
                          .otherwise(F.lit(True)))
 
 
@@ -44,7 +44,9 @@ def classify(responses: DataFrame) -> DataFrame:
     Only synthesis and contacts answers are parsed; research answers are
     usable as soon as they are answered.
     """
-    parsed = with_parsed(responses, when=F.col("stage").isin("synthesis", "contacts") & answered())
+    read = F.col("stage").isin("synthesis", "contacts") & answered()
+    parsed = (responses.withColumn("_text", F.when(read, unfence(F.col("response"))))
+              .withColumn("_v", parse(F.when(F.col("stage") == "synthesis", F.col("_text")))))
     return (parsed.withColumn("_answered", answered()).withColumn("_usable", usable())
             .drop("_text", "_v"))
 

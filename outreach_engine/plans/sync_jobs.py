@@ -93,8 +93,7 @@ def sync_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three tags per industry after applying the latest company export."""
     sheet, stored = _inputs(spark, tables_dir, COMPANY_SPEC)
-    state = sync.next_state(sync.labelled_delta(sheet, stored, COMPANY_SPEC, AS_OF), COMPANY_SPEC)
-    return reports.top_tags_by_industry(state, 3)
+    return reports.top_tags_by_industry(sync.next_values(sheet, stored, COMPANY_SPEC, ["industry", "tags"]), 3)
 
 
 def top_tags_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:

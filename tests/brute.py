@@ -29,9 +29,10 @@ def _no_constants(name):
     raise Invalid(name)
 
 
-def strict(text):
+def strict(text, repeats=False):
+    """The only value in ``text``, or Invalid; ``repeats`` allows repeated keys, the last one counting."""
     try:
-        return json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_no_constants)
+        return json.loads(text, object_pairs_hook=dict if repeats else _no_repeats, parse_constant=_no_constants)
     except (ValueError, Invalid):
         return Invalid
 
@@ -55,7 +56,7 @@ def usable(r) -> bool:
         v = strict(unfence(r["response"]))
         return isinstance(v, dict) and len(v) > 0
     if r["stage"] == "contacts":
-        return isinstance(strict(unfence(r["response"])), list)
+        return isinstance(strict(unfence(r["response"]), repeats=True), list)
     return True
 
 

@@ -15,7 +15,6 @@ JOBS = all_jobs()
 def test_job_runs_with_stable_schema(spark, name):
     tables_dir = os.path.join(data_root(), "sf0.001")
     first = JOBS[name](spark, tables_dir)
-    rows = first.collect()
+    assert all(len(row) == len(first.columns) for row in first.collect())
     second = JOBS[name](spark, tables_dir)
     assert first.schema == second.schema and len(first.columns) == len(set(first.columns))
-    assert len(rows) >= 0

@@ -107,7 +107,7 @@ def found_people(log):
         if not ans:
             continue
         best = B.latest(ans)
-        v = B.strict(B.unfence(best["response"]))
+        v = B.strict(B.unfence(best["response"]), repeats=True)
         if not isinstance(v, list):
             continue
         for i, e in enumerate(v):
