@@ -21,18 +21,21 @@ def _unsigned_crc(ids: str):
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of at most 1024 tokens: one row per piece with its place."""
-    return pack_kept(spark, storage.documents(spark, tables_dir), tables_dir, tokens.MAX_WORDS)
+    cut = packing.token_pieces(storage.documents(spark, tables_dir), SEQUENCE_TOKENS, end_id=END_ID)
+    packed = packing.pack(cut.select("doc_id", "piece", "start", "length", _unsigned_crc("ids")), SEQUENCE_TOKENS)
+    return packed.withColumn("length", F.col("length").cast("long"))
 
 
-def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str, max_words: int = 100_000) -> DataFrame:
-    """Documents in sequences of at most 1024 tokens: which part of which document stands where.
+def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents as training sequences of at most 1024 tokens: one row per sequence with its ids.
 
-    The ids themselves are left out, so that packing only shuffles places.
-    After other stages their Python workers still hold memory, so the default word memory is small.
+    The ids are written once and only lengths are packed; then each piece's ids join its place.
+    After other stages their Python workers still hold memory, so the word memory is small.
     """
-    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=max_words)
-    packed = packing.pack(cut.select("doc_id", "piece", "start", "length", _unsigned_crc("ids")), SEQUENCE_TOKENS)
-    return packed.withColumn("length", F.col("length").cast("long"))
+    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=100_000)
+    pieces = storage.stored(cut.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    places = packing.pack(pieces.select("_piece", "length"), SEQUENCE_TOKENS).drop("length")
+    return packing.sequences(pieces.join(places, "_piece"))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

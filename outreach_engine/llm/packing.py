@@ -240,7 +240,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed ids themselves: one row per sequence, its pieces joined in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-    ids = F.aggregate(parts["ids"], F.lit(b""), lambda a, b: F.concat(a, b))
-    return packed.groupBy("sequence_id").agg(ids.alias("ids"), parts["doc_id"].alias("doc_ids"))
+    """The packed ids themselves: one row per sequence, with ``pieces`` saying what stands where."""
+    place = ["offset", "doc_id", "piece", "start", "length"]
+    parts = F.array_sort(F.collect_list(F.struct(*place, "ids")))
+    joined = packed.groupBy("sequence_id").agg(parts.alias("_parts"))
+    ids = F.aggregate(F.col("_parts.ids"), F.lit(b""), lambda a, b: F.concat(a, b))
+    return joined.select("sequence_id", ids.alias("ids"),
+                         F.transform("_parts", lambda p: F.struct(*[p[c].alias(c) for c in place])).alias("pieces"))

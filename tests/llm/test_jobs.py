@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from outreach_engine.llm import jobs
 from outreach_engine.llm.packing import lower_bound
+from outreach_engine.llm.storage import documents
 from outreach_engine.llm.tokens import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -32,13 +33,17 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_packing(spark, tables):
-    want, counts = Counter(), Counter()
-    for doc_id, ids in token_ids(texts(spark, tables)):
+def cut_pieces(rows):
+    """(doc_id, piece, start, length, checksum of the ids) of all pieces of at most 1024 tokens."""
+    for doc_id, ids in token_ids(rows):
         cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            want[doc_id, k, a, b - a, crc(ids[a:b])] += 1
-            counts[b - a] += 1
+            yield doc_id, k, a, b - a, crc(ids[a:b])
+
+
+def test_packing(spark, tables):
+    want = Counter(cut_pieces(texts(spark, tables)))
+    counts = Counter(p[3] for p in want.elements())
     got = jobs.pack_documents(spark, tables).collect()
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
     by_sequence = defaultdict(list)
@@ -51,6 +56,16 @@ def test_packing(spark, tables):
     assert len(by_sequence) <= 1.02 * lower_bound(counts, 1024) + 1
 
 
+def test_packed_sequences_hold_the_ids(spark, tables):
+    found, sequences = Counter(), jobs.pack_kept(spark, documents(spark, tables), tables).collect()
+    for r in sequences:
+        ids = np.frombuffer(r.ids, "<u4")
+        assert len(ids) == sum(p.length for p in r.pieces) <= 1024
+        found.update((p.doc_id, p.piece, p.start, p.length, crc(ids[p.offset:p.offset + p.length])) for p in r.pieces)
+    assert found == Counter(cut_pieces(texts(spark, tables)))
+    assert len({r.sequence_id for r in sequences}) == len(sequences)
+
+
 def test_sharding(spark, tables):
     rows = texts(spark, tables)
     got = jobs.shard_documents(spark, tables).collect()
