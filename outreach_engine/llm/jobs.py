@@ -80,14 +80,9 @@ def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                            repetition.fails_basics(m).alias("base_failed"), repetition.keeps(m).alias("kept"))
 
 
-def _repository():
-    """Documents of one source in one language stand for a repository."""
-    return F.concat_ws("/", "source", "lang")
-
-
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document; long random strings count if only one source holds them."""
-    found = secrets.find_secrets(storage.documents(spark, tables_dir), F.col("source"), _repository())
+    """Secrets in every document; long random strings count unless many sources use them independently."""
+    found = secrets.find_secrets(storage.documents(spark, tables_dir), F.col("source"))
     spans = F.col("spans")
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
     fixed = secrets.spans_text(F.filter(spans, lambda s: s["kind"] < 3))
@@ -125,6 +120,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets cut out and ``n_chars`` counted anew."""
-    found = secrets.find_secrets(docs, F.col("source"), _repository())
+    found = secrets.find_secrets(docs, F.col("source"))
     text = F.when(F.size("spans") > 0, secrets.redacted("text", "spans")).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -1,10 +1,11 @@
 """Secret scans that tell live credentials from widely copied examples.
 
 Three kinds of match always count as secrets.  Other long random-looking
-strings are candidates only: their digests are counted over the whole corpus
-by distinct owner and distinct repository.  A string that many owners hold is
-a documentation example or a public constant; one that stays with a single
-owner looks like a live credential and is reported too.
+strings are candidates only: over the whole corpus it is counted how many
+owners hold each one independently, that is in a surrounding text of their
+own.  A string that many do is a documentation example or a public constant.
+Any other looks like a live credential and is reported too, however often its
+document was copied.
 """
 
 from __future__ import annotations
@@ -27,9 +28,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 MIN_ENTROPY = 3.5
-MAX_OWNERS, MAX_REPOSITORIES = 1, 4
+#: A string held by more independent owners than this is an example.
+MAX_OWNERS = 9
+#: Characters on each side of a match that tell copies of one text from independent uses.
+AROUND = 200
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("kind", T.IntegerType()),
-                                  T.StructField("end", T.IntegerType()), T.StructField("digest", T.StringType())]))
+                                  T.StructField("end", T.IntegerType()), T.StructField("digest", T.StringType()),
+                                  T.StructField("around", T.StringType())]))
 
 
 def entropy(text: str) -> float:
@@ -57,29 +62,33 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
 
 @pandas_udf(SPANS)
 def spans_of(texts: pd.Series) -> pd.Series:
-    names = ("start", "kind", "end", "digest")
-    return pd.Series([[dict(zip(names, s, strict=True)) for s in find_spans(t)] for t in texts], dtype=object)
+    def span(text: str, start: int, kind: int, end: int, digest: str) -> dict:
+        around = _digest(f"{text[max(0, start - AROUND):start]}\0{text[end:end + AROUND]}")
+        return {"start": start, "kind": kind, "end": end, "digest": digest, "around": around}
 
+    return pd.Series([[span(t, *s) for s in find_spans(t)] for t in texts], dtype=object)
 
-def ownership(found: DataFrame, owner: Column, repository: Column) -> DataFrame:
-    """How many owners and repositories hold each digest in ``spans``, over all rows."""
-    held = found.select(F.explode("spans").alias("s"), owner.alias("owner"), repository.alias("repository"))
-    held = held.select("s.digest", "owner", "repository").distinct()
-    per_owner = held.groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return per_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
 
+def ownership(found: DataFrame, owner: Column) -> DataFrame:
+    """How many independent ``owners`` hold each digest in ``spans``, over all rows.
 
-def find_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
+    Each surrounding text counts for one of its owners, so copies of a document count once.
+    """
+    held = found.select(F.explode("spans").alias("s"), F.xxhash64(owner).alias("owner"))
+    first = held.groupBy("s.digest", "s.around").agg(F.min("owner").alias("owner"))
+    return first.select("digest", "owner").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("owners"))
+
+
+def find_secrets(docs: DataFrame, owner: Column) -> DataFrame:
     """Add ``spans`` (every secret, in order of start and kind) and ``n_examples`` to ``docs``.
 
-    ``n_examples`` counts spans whose secret is held by several owners or by
-    many repositories.  Such candidates leave ``spans``; the three fixed kinds
-    stay.  A NULL owner or repository counts as one of its own.
+    ``n_examples`` counts spans whose secret many independent owners hold.
+    Such candidates leave ``spans``; the three fixed kinds stay.  A NULL owner
+    counts as one of its own.
     """
     found = docs.withColumn("spans", spans_of("text"))
     with_any = found.filter(F.size("spans") > 0).withColumn("_text", F.xxhash64("text"))
-    counts = ownership(with_any, owner, repository)
-    copied = counts.filter((F.col("owners") > MAX_OWNERS) | (F.col("repositories") > MAX_REPOSITORIES)).select("digest")
+    copied = ownership(with_any, owner).filter(F.col("owners") > MAX_OWNERS).select("digest")
     # Equal texts hold equal secrets, so the verdict is gathered per distinct text.
     held = with_any.select("_text", F.explode("spans.digest").alias("digest")).distinct()
     examples = held.join(copied, "digest").groupBy("_text").agg(F.collect_set("digest").alias("_examples"))
