@@ -17,7 +17,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math canvas audio video datalist title".split())
+HIDDEN = set("script style template noscript iframe object svg math canvas audio video datalist title".split())
 BLOCK = set("""html body address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer
 form header hgroup hr legend main menu nav ol pre search section summary table ul li tr p h1 h2 h3 h4 h5 h6 caption""".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
@@ -28,6 +28,10 @@ CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "option": ({"option"}, {"select"}),
 }
 CLOSES["thead"] = CLOSES["tfoot"] = CLOSES["tbody"]
+#: A part of a table goes into the nearest of these, also when other elements were opened in between.
+TABLE_PARTS = {"caption": {"table"}, "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}}
+TABLE_PARTS["tr"] = {"table", "thead", "tbody", "tfoot"}
+TABLE_PARTS["td"] = TABLE_PARTS["th"] = {"tr", *TABLE_PARTS["tr"]}
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "li", "tr", "caption"}
 MAX_NESTING = 50
 _INVISIBLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
@@ -63,10 +67,15 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             self.open[-1 if tag == "body" else 0].attrs.update(attrs)
             return
+        if tag == "head":
+            return  # all that may stand in it is hidden by itself, and anything else ends it
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"table", "td", "th", "li", "div", "article", "section", "button"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
+        if tag in TABLE_PARTS:
+            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in TABLE_PARTS[tag]), len(self.open))
+            del self.open[at + 1:]
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self._push(Node("tr"))
         node = Node(tag, dict(attrs))
@@ -82,7 +91,7 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
@@ -129,19 +138,27 @@ class Page:
 
 
 def _table(node: Node, depth: int) -> list[str]:
-    """Rows of cells, each column as wide as its widest cell; a cell of several lines keeps them."""
-    rows, stack = [], [c for c in node.children if isinstance(c, Node)][::-1]
-    out = []
+    """Rows of cells, each column as wide as its widest cell; a cell of several lines keeps them.
+
+    Text and elements outside the cells come first, as in a browser, and then the captions.
+    """
+    rows, outside, captions, stack = [], Node("div"), [], node.children[::-1]
     while stack:
         child = stack.pop()
-        if not child.visible():
+        if isinstance(child, str) or child.tag not in TABLE_PARTS:
+            outside.children.append(child)
+        elif not child.visible():
             continue
-        if child.tag in ("thead", "tbody", "tfoot"):
-            stack += [c for c in child.children if isinstance(c, Node)][::-1]
+        elif child.tag == "caption":
+            captions.append(child)
         elif child.tag == "tr":
-            rows.append([render(c, depth) for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and c.visible()])
+            cells = [c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th")]
+            rows.append([render(c, depth) for c in cells if c.visible()])
+            outside.children += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
         else:
-            out += render(child, depth)
+            stack += child.children[::-1]
+    outside.children += captions
+    out = render(outside, depth)
     widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0)
               for i in range(max(map(len, rows), default=0))]
     for row in rows:
