@@ -4,7 +4,8 @@ A text is cut into the pieces with the highest sum of scores (Viterbi).  A
 piece never runs from one word into the next, so each distinct word of a
 batch is solved once: words of equal length advance together, hashes of their
 substrings are looked up in the sorted hashes of the vocabulary, and the best
-predecessor of every position is kept.  Characters outside the vocabulary
+predecessor of every position is kept.  Very long words are solved alone, slice
+by slice, with the scores of the last positions carried on.  Characters outside the vocabulary
 become byte pieces, so decoding gives the text back exactly.
 """
 
@@ -26,7 +27,8 @@ _BASE = np.uint64(0x100000001B3)
 LEAST_SCORE = -1e5
 #: Score of a character that only byte pieces can spell, per byte: below any piece.
 BYTE_SCORE = -1e6
-LONGEST_WORD = 4_000
+#: Longer words, such as texts without spaces, are solved one by one.
+LONG_WORD = 4_000
 _vocabularies: dict[int, PieceVocabulary] = {}
 
 
@@ -99,10 +101,51 @@ class PieceVocabulary:
             out.append(ids[::-1])
         return out
 
+    def best_pieces_of_long(self, word: str, step: int = 50_000) -> list[int]:
+        """What ``best_pieces`` finds for one word, in memory that hardly grows with its length."""
+        codes = _codes([word])[0]
+        chosen = np.empty(len(codes), np.int32)  # the piece that ends at each character, -1 for bytes
+        best = [0.0]  # scores of the last positions up to ``at``
+        for at in range(0, len(codes), step):
+            first, carried = at - len(best) + 1, len(best)
+            part = codes[first:at + step]
+            spelt = BYTE_SCORE * (1 + (part > 0x7F).astype(np.int64) + (part > 0x7FF) + (part > 0xFFFF))
+            keys, found = np.zeros(len(part), np.uint64), []
+            for length in range(1, min(self.longest, len(part)) + 1):
+                # Each hash covers one character more than before.
+                keys = keys[:len(part) - length + 1] * _BASE + part[length - 1:].astype(np.uint64) + np.uint64(1)
+                if length in self.by_length:
+                    known, ids, scores = self.by_length[length]
+                    slot = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    start = np.flatnonzero((known[slot] == keys) & (np.arange(len(keys)) + length >= carried))
+                    found.append((start + length, np.full(len(start), length), ids[slot[start]], scores[slot[start]]))
+            ends, lengths, ids, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+            order = np.lexsort((-lengths, ends))
+            bounds = np.searchsorted(ends[order], np.arange(carried, len(part) + 2)).tolist()
+            lengths, ids, scores = lengths[order].tolist(), ids[order].tolist(), scores[order].tolist()
+            for end, a, b in zip(range(carried, len(part) + 1), bounds[:-1], bounds[1:], strict=True):
+                top, piece = best[end - 1] + float(spelt[end - 1]), -1
+                for k in range(a, b):
+                    score = best[end - lengths[k]] + scores[k]
+                    if score > top:
+                        top, piece = score, ids[k]
+                best.append(top)
+                chosen[first + end - 1] = piece
+            best = best[-self.longest - 1:]
+        out, end = [], len(codes)
+        while end:
+            piece = int(chosen[end - 1])
+            if piece >= 0:
+                out.append(piece)
+                end -= len(self.pieces[piece])
+            else:
+                end -= 1
+                out += [self.bytes_from + b for b in reversed(word[end].encode("utf-8", "surrogatepass"))]
+        return out[::-1]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; spaces are written as ``▁`` and one is put in front."""
         split = [_WORD_END.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        split = [words if max(map(len, words), default=0) <= LONGEST_WORD else list(self._short(words)) for words in split]
         words = {w for words in split for w in words}
         if len(self.known) + len(words) > self.max_words:
             self.known = {}
@@ -110,18 +153,15 @@ class PieceVocabulary:
         for word in words.difference(known):
             by_length[len(word)].append(word)
         for length, same in by_length.items():
+            if length > LONG_WORD:
+                known.update((word, self.best_pieces_of_long(word)) for word in same)
+                continue
             step = max(1, 200_000 // length)
             for at in range(0, len(same), step):
                 group = same[at:at + step]
                 known.update(zip(group, self.best_pieces(group), strict=True))
         return [np.array([i for w in words for i in known[w]], np.int32) for words in split]
 
-    def _short(self, words: list[str], longest: int = LONGEST_WORD) -> Iterator[str]:
-        """Words as they are; strings of thousands of characters without a space in slices."""
-        for word in words:
-            for at in range(0, len(word), longest):
-                yield word[at:at + longest]
-
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids spell."""
         return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
