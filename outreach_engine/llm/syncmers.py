@@ -55,20 +55,41 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
     return _let(word_hashes(text), found)
 
 
-def sketch(text: Column, size: int = SKETCH) -> Column:
-    """The ``size`` smallest distinct anchor hashes of the whole text, ascending."""
-    return F.slice(F.array_sort(F.array_distinct(anchors(text)["hash"])), 1, size)
+def links(found: Column) -> Column:
+    """Each two neighbouring anchors and their distance as one number, without repeats.
 
+    Texts share a link where both anchors match at the same offset.  A text's
+    only anchor stands for itself.
+    """
+    def link(i: Column) -> Column:
+        here, after = F.element_at(found, i), F.element_at(found, i + 1)
+        return F.hash(here["hash"], after["hash"], after["position"] - here["position"])
+
+    return F.array_distinct(F.when(F.size(found) > 1, F.transform(F.sequence(F.lit(1), F.size(found) - 1), link)).otherwise(
+        F.transform(found, lambda a: F.hash(a["hash"]))))
+
+
+def fingerprint(text: Column, size: int = SKETCH) -> Column:
+    """All ``links`` of a text, to compare it by, and a short ``sketch`` to print.
+
+    The sketch holds the ``size`` smallest distinct anchor hashes, ascending.
+    """
+    return _let(anchors(text), lambda a: F.struct(
+        links(a).alias("links"), F.slice(F.sort_array(F.array_distinct(a["hash"])), 1, size).alias("sketch")))
 
-def likeness(a: Column, b: Column, size: int = SKETCH) -> Column:
-    """Estimated share of anchors that two sketched texts have in common, 0 to 1.
 
-    Of the ``size`` smallest hashes of both sketches together, how many are
-    in both.  Two texts without a word are alike (1), one without is not (0).
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the links of two texts that both have, 0 to 1.
+
+    A shared passage is a run of matches at one offset, and counts by its
+    length wherever it stands.  Two texts without a word are alike (1), one
+    without is not (0).
     """
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
-    return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both))
+    def share(both: Column) -> Column:
+        either = F.size(a) + F.size(b) - both
+        return F.when(either == 0, F.lit(1.0)).otherwise(both / either)
+
+    return _let(F.size(F.array_intersect(a, b)), share)
 
 
 def as_text(sketch_column: Column) -> Column:
