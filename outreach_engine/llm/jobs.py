@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import gru, html_text, packing, pieces, repetition, secrets, sharding, simhash, storage, token_files, tokens
+from . import gru, html_text, packing, pieces, repetition, resampling, secrets, sharding, simhash, storage, token_files, tokens
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -102,6 +102,12 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "start", "n_tokens", _unsigned_crc("ids"))
 
 
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn by their likeness to the benchmark's texts."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return resampling.resample(storage.documents(spark, tables_dir), benchmark, 10, min_words=20, seed=2024)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without too much repetition."""
     return docs.withColumn("_m", repetition.measures(F.col("text"))).filter(repetition.keeps(F.col("_m"))).select(docs.columns)
