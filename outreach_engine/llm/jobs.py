@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import gru, html_text, packing, pieces, repetition, resampling, secrets, sharding, simhash, storage, token_files, tokens
+from . import gru, html_text, packing, pieces, repeated_spans, repetition, resampling, secrets, sharding, simhash, storage, token_files, tokens
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -108,6 +108,11 @@ def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resampling.resample(storage.documents(spark, tables_dir), benchmark, 10, min_words=20, seed=2024)
 
 
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one has."""
+    return repeated_spans.cut_repeats(storage.documents(spark, tables_dir), 50).drop("kept")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without too much repetition."""
     return docs.withColumn("_m", repetition.measures(F.col("text"))).filter(repetition.keeps(F.col("_m"))).select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .crc_spans import crc32_spans
-from .spans import blocks, find_words, spread
+from .spans import blocks, find_words, joined
 from .storage import stored
 
 _IN_WORD = np.zeros(256, bool)
@@ -40,14 +40,11 @@ def feature_hashes(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple
     hashes, owner = [crc32_spans(words.data, words.start, words.end)], [text]
     if longest > 1 and len(text):
         length = words.end - words.start
+        together, _ = joined(words)
         end = np.cumsum(length + 1) - 1
-        joined = np.full(end[-1] + 1, 0x20, np.uint8)
-        kept = np.ones(len(joined), bool)
-        kept[end] = False
-        joined[kept] = words.data[spread(words.start, length)]
         for n in range(2, longest + 1):
             whole = np.flatnonzero(text[n - 1:] == text[:len(text) - n + 1])
-            hashes.append(crc32_spans(joined, (end - length)[whole], end[whole + n - 1]))
+            hashes.append(crc32_spans(together, (end - length)[whole], end[whole + n - 1]))
             owner.append(text[whole])
     return np.concatenate(hashes), np.concatenate(owner), n_words
 

@@ -58,3 +58,52 @@ def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The places ``start[i]`` to ``start[i] + length[i]`` of all spans, one after the other."""
     ends = np.cumsum(length)
     return np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def joined(words: Words, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The (kept) words, each followed by one space, and where each text begins and ends in that."""
+    start, length, first = words.start, words.end - words.start, words.first
+    if kept is not None:
+        start, length, first = start[kept], length[kept], np.concatenate([[0], np.cumsum(kept)])[first]
+    ends = np.concatenate([[0], np.cumsum(length + 1)])
+    out = np.full(ends[-1], 0x20, np.uint8)
+    inside = np.ones(len(out), bool)
+    inside[ends[1:] - 1] = False
+    out[inside] = words.data[spread(start, length)]
+    return out, ends[first]
+
+
+def mixed(value: np.ndarray) -> np.ndarray:
+    """Spread the information of unsigned 64-bit integers over all their bits."""
+    value = (value ^ value >> np.uint64(33)) * np.uint64(0xFF51AFD7ED558CCD)
+    value = (value ^ value >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
+    return value ^ value >> np.uint64(33)
+
+
+#: What each byte adds to its word's hash at each of 64 places.
+_PLACES = mixed(np.arange(1, 64 * 256 + 1, dtype=np.uint64))
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """An unsigned 64-bit hash of every word."""
+    length = words.end - words.start
+    if not len(length):
+        return np.zeros(0, np.uint64)
+    places = spread(words.start, length)
+    at = places - np.repeat(words.start, length)
+    value = _PLACES[(at % 64 << 8) + words.data[places]]
+    if length.max() > 64:
+        value = mixed(value + (at // 64).astype(np.uint64))
+    return mixed(np.add.reduceat(value, np.cumsum(length) - length) + length.astype(np.uint64))
+
+
+class RunHashes:
+    """Hashes of any runs of words, from sums in which each word is weighted by its place."""
+
+    def __init__(self, words: np.ndarray, step: int):
+        powers = np.cumprod(np.full(len(words), step, np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+        self.back = np.cumprod(np.full(len(words), pow(step, -1, 1 << 64), np.uint64))
+
+    def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mixed((self.sums[start + length] - self.sums[start]) * self.back[start] + np.asarray(length).astype(np.uint64))
