@@ -34,6 +34,7 @@ class DoubleArray:
 
     def __init__(self) -> None:
         self.base, self.check = np.zeros(1, np.int64), np.full(1, -2)  # state 0 is the root; -1 marks a free place
+        self.low, self.end = 0, 1  # few places before ``low`` are free, all from ``end`` on
 
     def _reserve(self, size: int) -> None:
         if size > len(self.check):
@@ -41,17 +42,26 @@ class DoubleArray:
             self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
             self.check = np.concatenate([self.check, np.full(more, -1)])
 
+    def _free(self) -> list[int]:
+        """Some of the first free places, then the end, where everything fits."""
+        while True:
+            found = self.low + np.flatnonzero(self.check[self.low:self.low + 8192] == -1)[:16]
+            if len(found) == 16 or self.low + 8192 >= self.end:
+                return [*found.tolist(), self.end]
+            self.low += 4096
+
     def add(self, state: np.ndarray, code: np.ndarray) -> None:
         """Give states without children the children ``code``; the pairs are distinct and sorted."""
         first = np.flatnonzero(np.concatenate([[True], state[1:] != state[:-1]]))
         count = np.diff(np.append(first, len(state)))
         for at, n in zip(first[count > 1].tolist(), count[count > 1].tolist(), strict=True):
             own, codes = state[at], code[at:at + n]
-            for free in [*np.flatnonzero(self.check[:4096] == -1)[:16].tolist(), len(self.check)]:
+            for free in self._free():
                 base = free - int(codes[0])
                 self._reserve(base + int(codes[-1]) + 1)
                 if (self.check[base + codes] == -1).all():
                     break
+            self.end = max(self.end, base + int(codes[-1]) + 1)
             self.base[own] = base
             self.check[base + codes] = own
         # A single child fits into any free place.
@@ -60,6 +70,7 @@ class DoubleArray:
         if len(free) < len(own):
             self._reserve(len(self.check) + len(own))
             free = np.flatnonzero(self.check == -1)[:len(own)]
+        self.end = max(self.end, int(free.max(initial=0)) + 1)
         self.base[own] = free - codes
         self.check[free] = own
 
@@ -77,7 +88,11 @@ def trie_nodes(conv_id, depth, turn, size, weight, a, b, first, top: int) -> dic
     conversation overall; the task that holds that conversation counts the
     node itself.  ``top`` is the smallest conversation of all.
     """
-    _, code = np.unique(turn, return_inverse=True)
+    # Turns are numbered as they come up under one parent after the other, so siblings lie close together.
+    above = np.where(depth == 1, 0, np.roll(a, 1))
+    order = np.lexsort((turn, above, depth))
+    _, seen, code = np.unique(turn[order], return_index=True, return_inverse=True)
+    code = np.argsort(np.argsort(seen))[code][np.argsort(order)]
     trie, state = DoubleArray(), np.zeros(len(depth), np.int64)
     by_depth = np.argsort(depth, kind="stable")
     levels = np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1)
