@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
+from ..functions.text import is_blank, strip_ws
 from ..functions.time import ntz
 from ..schemas import EMAIL_DRAFTS
 from .asof import asof_latest
@@ -76,6 +76,12 @@ def record_sends(drafts: DataFrame, log: DataFrame) -> DataFrame:
                     ).select(*EMAIL_DRAFTS.fieldNames())
 
 
+def outbox(drafts: DataFrame, as_of: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+    """``(to send, without an address)``: the due drafts of a table with reviews and receipts applied."""
+    due = due_drafts(drafts, as_of).select("id", "company", "contact_name", "contact_email", "draft_content", "send_date")
+    return due.filter(~is_blank(F.col("contact_email"))), due.filter(is_blank(F.col("contact_email")))
+
+
 def normalise_replies(replies: DataFrame) -> DataFrame:
     """Add the stripped, lower-cased type and the reason a row is refused."""
     t = F.lower(strip_ws(F.col("reply_type")))

@@ -21,6 +21,7 @@ from ..operators import workflow as W
 from ..schemas import ENRICHMENT_FIELDS, TABLE_KEYS
 from ..session import job_dir
 from ..sources import export, sinks
+from ..sources.keyed_store import KeyedStore
 from ..sources.tables import Tables
 from . import logs, params
 
@@ -135,6 +136,21 @@ def profiles_to_fetch(spark, tables_dir):
     return C.profiles_to_fetch(t.company_contacts, t.contact_profiles)
 
 
+def cache_profiles(spark, tables_dir):
+    """Store fetched profiles that are newer than the cached ones, rewriting only what changes."""
+    t = _t(spark, tables_dir)
+    store = KeyedStore(spark, f"{job_dir(spark, 'cache_profiles')}/contact_profiles", "contact_email", buckets=16)
+    store.create(t.contact_profiles)
+    store.upsert(C.profile_changes(store.read(), t.fetched_profiles))
+    return store.read()
+
+
+def twin_contacts(spark, tables_dir):
+    """Contacts stored under several spellings of one address, with their drafts and deliveries."""
+    t = _t(spark, tables_dir)
+    return C.twin_contacts(t.company_contacts, t.email_drafts, t.send_log)
+
+
 def profile_links(spark, tables_dir):
     """Company page and people-search links of processed companies."""
     return C.profile_links(_t(spark, tables_dir).processed_companies, params.PROFILE_BASE)
@@ -233,6 +249,17 @@ def record_sends(spark, tables_dir):
     return written.select("id", "status", "sent_at")
 
 
+def prepare_outbox(spark, tables_dir):
+    """What to send now, after all reviews and receipts; due drafts without an address are reported apart."""
+    t = _t(spark, tables_dir)
+    out = job_dir(spark, "prepare_outbox")
+    drafts = sinks.write_state(W.record_sends(W.apply_reviews(t.email_drafts, t.review_decisions), t.send_log),
+                               f"{out}/email_drafts", "email_drafts")
+    to_send, without_address = W.outbox(drafts, params.AS_OF)
+    without_address.write.parquet(f"{out}/without_address")
+    return to_send
+
+
 def log_replies(spark, tables_dir):
     """Accepted, normalised, distinct replies; refused rows are quarantined."""
     out = job_dir(spark, "log_replies")

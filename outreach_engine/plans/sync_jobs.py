@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports, sync
+from ..operators import enrich, reports, sync
 from ..schemas import COMPANY_SPEC, RESEARCH_SPEC
 from ..session import job_dir
+from ..sources import sinks
 from ..sources.sheets import scan_sheet
 from ..sources.tables import read_table, table_path
 from .params import AS_OF
@@ -61,6 +62,30 @@ def sync_processed_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sync_one(spark, tables_dir, COMPANY_SPEC)
 
 
+def refresh(spark: SparkSession, sheet: DataFrame, stored: DataFrame, responses: DataFrame, as_of, out_dir: str) -> DataFrame:
+    """Apply the newest company sheet, then enrich pending companies from logged answers.
+
+    Companies already enriched keep what was paid for and take only
+    ``email_generated`` from the sheet.  No model is called.  Below
+    ``out_dir`` stand the sync's state, quarantine and counts, an
+    ``api_errors_log`` of pending companies without a usable answer, and the
+    next ``processed_companies``, which is returned.
+    """
+    synced = sync.sync_table(spark, sheet, stored, COMPANY_SPEC, as_of, f"{out_dir}/sync", stored_wins=sync.PAID_ENRICHMENT)
+    synced.counts.write.parquet(f"{out_dir}/counts")
+    companies = spark.read.parquet(synced.state_path)
+    synthesis = responses.filter("stage = 'synthesis'")
+    parsed = enrich.parse_enrichment(enrich.for_entities(synthesis, enrich.pending_companies(companies))).checkpoint()
+    sinks.append_rows(enrich.enrichment_errors(companies, parsed, as_of), f"{out_dir}/api_errors_log")
+    return sinks.write_state(enrich.apply_enrichment(companies, parsed, as_of), f"{out_dir}/processed_companies", "processed_companies")
+
+
+def refresh_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regular company run: the newest sheet without losing enrichment, then logged answers."""
+    sheet, stored = _inputs(spark, tables_dir, COMPANY_SPEC)
+    return refresh(spark, sheet, stored, read_table(spark, tables_dir, "model_responses"), AS_OF, job_dir(spark, "refresh_companies"))
+
+
 def sync_company_research(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Make company_research mirror the research export; returns the written state."""
     return _sync_one(spark, tables_dir, RESEARCH_SPEC)

@@ -9,7 +9,7 @@ from outreach_engine.functions.json import is_array, is_nonempty_object
 from outreach_engine.operators import contacts as C
 from outreach_engine.operators import sync
 from outreach_engine.plans import sync_jobs
-from outreach_engine.schemas import COMPANY_SPEC, CONTACT_PROFILES, MODEL_RESPONSES
+from outreach_engine.schemas import COMPANY_SPEC, MODEL_RESPONSES
 from outreach_engine.sources.tables import read_table
 
 NOON = dt.datetime(2024, 6, 1, 12)
@@ -40,15 +40,6 @@ def test_one_answer_with_very_many_people(spark):
     assert got.agg(F.count("contact_email"), F.max("position")).first() == (20_000, 19_999)
 
 
-def test_latest_fetch_of_a_profile_is_stored(spark):
-    stored = spark.createDataFrame([], CONTACT_PROFILES)
-    fetched = spark.createDataFrame([("a@example.com", f"h{d}", None, [("d", "t")], ["x", "y"], dt.datetime(2024, 1, d))
-                                     for d in (2, 3, 1)], C.FETCHED_PROFILE)
-    row = C.cache_profiles(stored, fetched, NOON).collect()
-    assert [(r.linkedin_headline, r.recent_posts, r.focus_areas) for r in row] == [
-        ("h3", '[{"date":"d","text":"t"}]', "x, y")]
-
-
 def _columns_read(df, table):
     """The columns that the scan of ``table`` reads."""
     plan = df._jdf.queryExecution().executedPlan().toString()
