@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import parse, raw_items
+from ..functions.json import is_array, raw_items
 from ..functions.text import is_blank, split_items, strip_ws
 from ..functions.time import ntz, week_start
 from ..schemas import LIST_COLUMNS
@@ -32,7 +32,7 @@ def list_items(c: Column) -> Column:
     semicolons and line breaks.  Items are stripped and blanks dropped.
     """
     t = strip_ws(c)
-    arr = F.when(t.startswith("[") & t.endswith("]") & parse(t).isNotNull(), raw_items(t))
+    arr = F.when(is_array(t), raw_items(t))
     raw = F.coalesce(F.filter(arr, lambda x: x.isNotNull()), split_items(c))
     cleaned = F.filter(F.transform(raw, strip_ws), lambda x: x != "")
     return F.array_distinct(cleaned)

@@ -18,10 +18,11 @@ from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import responses as RS
 from ..operators import workflow as W
-from ..schemas import ENRICHMENT_FIELDS, TABLE_KEYS
+from ..schemas import API_ERRORS_LOG, ENRICHMENT_FIELDS, TABLE_KEYS
 from ..session import job_dir
 from ..sources import export, sinks
 from ..sources.keyed_store import KeyedStore
+from ..sources.run_log import RunLog, log_place
 from ..sources.tables import Tables
 from . import logs, params
 
@@ -98,10 +99,10 @@ def enrichment_blank_on_failure(spark, tables_dir):
 
 def error_log(spark, tables_dir):
     """Failed and unparseable model calls as API error log rows, appended to the log."""
-    rows = RS.error_log(_t(spark, tables_dir).model_responses)
-    path = f"{job_dir(spark, 'error_log')}/api_errors_log"
-    sinks.append_rows(rows, path)
-    return spark.read.parquet(path)
+    path, run = log_place(spark, "error_log")
+    log = RunLog(spark, f"{path}/api_errors_log", API_ERRORS_LOG)
+    log.append(RS.error_log(_t(spark, tables_dir).model_responses), run)
+    return log.read()
 
 
 def call_failure_rates(spark, tables_dir):
@@ -244,8 +245,9 @@ def due_drafts(spark, tables_dir):
 def record_sends(spark, tables_dir):
     """Log each distinct receipt once, then derive and write the next draft states."""
     t = _t(spark, tables_dir)
-    out = job_dir(spark, "record_sends")
-    written = logs.record_sends(spark, t.email_drafts, t.send_log, f"{out}/send_log", f"{out}/email_drafts")
+    path, run = log_place(spark, "record_sends")
+    written = logs.record_sends(spark, t.email_drafts, t.send_log, f"{path}/send_log",
+                                f"{job_dir(spark, 'record_sends')}/email_drafts", run)
     return written.select("id", "status", "sent_at")
 
 
@@ -262,8 +264,9 @@ def prepare_outbox(spark, tables_dir):
 
 def log_replies(spark, tables_dir):
     """Accepted, normalised, distinct replies; refused rows are quarantined."""
-    out = job_dir(spark, "log_replies")
-    return logs.log_replies(spark, _t(spark, tables_dir).replies_log, f"{out}/replies_log", f"{out}/quarantine")
+    path, run = log_place(spark, "log_replies")
+    return logs.log_replies(spark, _t(spark, tables_dir).replies_log, f"{path}/replies_log",
+                            f"{job_dir(spark, 'log_replies')}/quarantine", run)
 
 
 def reply_attribution(spark, tables_dir):

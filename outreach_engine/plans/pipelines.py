@@ -93,31 +93,28 @@ def discover_contacts(spark: SparkSession, companies: DataFrame, contacts: DataF
 
 
 def generate_drafts(spark: SparkSession, contacts: DataFrame, companies: DataFrame, profiles: DataFrame,
-                    drafts: DataFrame, out_dir: str, client_factory: Callable, as_of: dt.datetime | str,
-                    partitions: int | None = None) -> DataFrame:
-    """Write one plain-text draft per candidate and append it as a new pending version.
-
-    The draft's request key includes its version, so a redraft is a new
-    request.  Returns the appended draft rows.
+                    drafts: DataFrame, requests: DataFrame, catalog: DataFrame, out_dir: str, client_factory: Callable,
+                    as_of: dt.datetime | str, sender: dict, values: dict[str, str], served: DataFrame | None = None,
+                    log_path: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Write one email draft per candidate and per open draft request, each a new pending version.
+
+    Below ``out_dir``, ``email_drafts`` gets the new rows, which are returned,
+    and ``served_requests`` the ledger of which draft serves which request;
+    a next run takes it as ``served``, so a request never gets a second
+    draft.  A request without a usable answer stays open.
     """
-    log_path = f"{out_dir}/responses"
-    prompts = D.draft_prompts(contacts, companies, profiles, drafts)
-    versions = D.next_draft_version(contacts.join(prompts.select("contact_email"), "contact_email", "left_semi")
-                                    .dropDuplicates(["contact_email"]), drafts)
-    reqs = with_request_ids(
-        prompts.join(versions, "contact_email").select(
-            F.concat_ws("#", "contact_email", F.col("next_version").cast("string")).alias("entity_key"),
-            F.col("next_version").alias("slot"), "prompt"),
-        "draft", DEFAULT_MODEL, DRAFT_TEMPERATURE, DRAFT_SYSTEM)
+    log_path = log_path or f"{out_dir}/responses"
+    wanted = D.wanted_prompts(D.wanted_drafts(contacts, companies, drafts, requests, served), contacts, companies, profiles,
+                              catalog, sender, values).checkpoint()
+    reqs = with_request_ids(wanted.select("entity_key", F.lit(0).alias("slot"), "prompt"), "draft", DEFAULT_MODEL,
+                            DRAFT_TEMPERATURE, DRAFT_SYSTEM)
     run_stage(spark, reqs, read_log(spark, log_path), log_path, client_factory,
               temperature=DRAFT_TEMPERATURE, timeout=CALL_TIMEOUT, system=DRAFT_SYSTEM,
               strip=True, partitions=partitions)
-    answers = (RS.answered_requests(read_log(spark, log_path))
-               .withColumn("contact_email", F.regexp_extract("entity_key", r"^(.*)#\d+$", 1)))
-    cand = D.draft_candidates(contacts, companies, drafts).dropDuplicates(["contact_email"])
-    new = cand.join(answers, "contact_email").select(
-        "company", "contact_name", "contact_email", F.col("response").alias("draft_content"),
-        F.lit(None).cast("string").alias("tone"), F.lit(1).alias("_seq"))
-    rows = D.insert_drafts(drafts, new, as_of)
-    sinks.append_rows(rows, f"{out_dir}/email_drafts")
-    return rows
+    answers = RS.latest_answer(read_log(spark, log_path), "draft").filter("trim(response) != ''").select(
+        "entity_key", F.col("response").alias("draft_content"))
+    new = wanted.join(answers, "entity_key").withColumn("_seq", F.coalesce("request_no", F.lit(-1)))
+    numbered = D.number_new_drafts(drafts, new).checkpoint()
+    (numbered.filter("request_no IS NOT NULL").select("request_no", "contact_email", F.col("id").alias("draft_id"))
+     .write.parquet(f"{out_dir}/served_requests"))
+    return sinks.write_state(D.pending_drafts(numbered, as_of), f"{out_dir}/email_drafts", "email_drafts")

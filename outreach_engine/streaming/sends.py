@@ -12,18 +12,26 @@ from ..sources.tables import exists
 from .common import parquet_stream, run_until_caught_up
 
 
-def weekly_sends_stream(receipts: DataFrame) -> DataFrame:
-    """Distinct delivered (draft, time) pairs counted per Monday-based week.
+DELIVERIES = "draft_id bigint, sent_at timestamp_ntz, batch_id bigint, week int"
 
-    Repeats are dropped with streaming state across batches.  There is no
-    watermark: a receipt may arrive any time later and still counts, so the
-    state keeps every pair it has seen (RocksDB-backed, spread over the
-    shuffle partitions).
+
+def count_deliveries(spark: SparkSession, receipts: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store a batch's deliveries that no earlier batch has stored, and count them by week.
+
+    Repeats are looked up in the stored deliveries of the weeks that the batch
+    touches, so the stream itself keeps no state and a receipt may come at any
+    time.  A replayed batch replaces its own output.
     """
-    pairs = (receipts.filter((F.col("delivery_status") == "delivered") & F.col("sent_at").isNotNull())
-             .select("draft_id", "sent_at").dropDuplicates(["draft_id", "sent_at"]))
-    return pairs.groupBy(week_start(F.col("sent_at")).alias("week_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("sends"))
+    pairs = receipts.filter("delivery_status = 'delivered' AND sent_at IS NOT NULL").select(
+        "draft_id", "sent_at", F.unix_date(F.to_date(week_start(F.col("sent_at")))).alias("week")).distinct().checkpoint()
+    weeks = [r["week"] for r in pairs.select("week").distinct().collect()]  # a few of the calendar's weeks
+    path = f"{out_dir}/deliveries"
+    if exists(spark, path):
+        known = spark.read.schema(DELIVERIES).parquet(path).filter(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
+        pairs = pairs.join(known, [pairs["week"] == known["week"], pairs["sent_at"] == known["sent_at"],
+                                   pairs["draft_id"].eqNullSafe(known["draft_id"])], "left_anti").checkpoint()
+    pairs.write.mode("overwrite").partitionBy("week").parquet(f"{path}/batch_id={batch_id}")
+    pairs.groupBy("week").agg(F.count(F.lit(1)).alias("sends")).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
 
 
 def weekly_sends_within(receipts: DataFrame, max_lateness: str) -> DataFrame:
@@ -49,17 +57,20 @@ def run_weekly_sends(spark: SparkSession, send_log_path: str, out_dir: str,
     """Keep the weekly counts of all receipts seen published under ``out_dir``.
 
     Without ``max_lateness`` every receipt counts however late it arrives
-    (complete output).  With it, state is bounded (``weekly_sends_within``)
-    and each batch's updated weeks are merged into the published counts.
+    (``count_deliveries``).  With it, late ones are dropped and nothing is
+    looked up (``weekly_sends_within``); each batch's updated weeks are merged
+    into the published counts.
     """
     stream = parquet_stream(spark, send_log_path, SEND_LOG)
     if max_lateness is None:
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{out_dir}/weekly")
-
-        writer = weekly_sends_stream(stream).writeStream.outputMode("complete").foreachBatch(publish)
-        run_until_caught_up(writer, f"{out_dir}/checkpoint")
-        return spark.read.parquet(f"{out_dir}/weekly")
+        def count(batch: DataFrame, batch_id: int) -> None:
+            count_deliveries(spark, batch, batch_id, out_dir)
+
+        run_until_caught_up(stream.writeStream.foreachBatch(count), f"{out_dir}/checkpoint")
+        if not exists(spark, f"{out_dir}/counts"):
+            return spark.createDataFrame([], "week_start timestamp_ntz, sends bigint")
+        weeks = spark.read.parquet(f"{out_dir}/counts").groupBy("week").agg(F.sum("sends").alias("sends"))
+        return weeks.select(F.date_from_unix_date("week").cast("timestamp_ntz").alias("week_start"), "sends")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prior = _latest_version(spark, out_dir, batch_id)

@@ -1,9 +1,10 @@
-"""The bucketed as-of join against a brute-force scan, for several bucket sizes (rows made up)."""
+"""The as-of join against a brute-force scan, for several numbers of ranges (rows made up)."""
 
 import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from outreach_engine.operators.asof import asof_latest
 
@@ -21,9 +22,9 @@ def brute(left, right):
     return out
 
 
-@pytest.mark.parametrize("bucket", [60_000_000, 3_600_000_000, 86_400_000_000 * 30])
+@pytest.mark.parametrize("ranges", [None, 1, 7])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_asof_matches_brute_force(spark, bucket, seed):
+def test_asof_matches_brute_force(spark, ranges, seed):
     rnd = random.Random(seed)
     t0 = dt.datetime(2024, 1, 1)
     keys = ["hot"] * 8 + ["a", "b", "c", None]
@@ -36,6 +37,14 @@ def test_asof_matches_brute_force(spark, bucket, seed):
     left = [(rnd.choice(keys), ts(), i) for i in range(300)]
     ldf = spark.createDataFrame(left, "k string, t timestamp_ntz, tag int")
     rdf = spark.createDataFrame(right, "k string, t timestamp_ntz, v long")
-    got = [tuple(r) for r in asof_latest(ldf, rdf, "k", "t", "t", "v", "v", bucket).collect()]
+    got = [tuple(r) for r in asof_latest(ldf, rdf, "k", "t", "t", "v", "v", ranges).collect()]
     want = brute(left, right)
     assert bag(got) == bag(want), diff(got, want)
+
+
+def test_one_moment_of_one_contact_spreads_over_tasks(spark):
+    rows = spark.range(6000).select(F.lit("hot").alias("k"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("t"), "id")
+    found = asof_latest(rows, rows, "k", "t", "t", "id", "v", 8)
+    assert found.groupBy("v").count().collect() == [(5999, 6000)]
+    cut = rows.repartitionByRange(8, "k", "t", F.xxhash64("id")).groupBy(F.spark_partition_id()).count()
+    assert cut.count() == 8 and cut.agg(F.max("count")).first()[0] < 1500
