@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .tokens import MAX_WORDS, encoder, release, shared_tokenizer
+from .tokens import MAX_WORDS, encoder, give_memory_back, shared_tokenizer
 
-PIECE = "doc_id bigint, piece int, start bigint, length int, ids binary"
+PIECE = "doc_id bigint, piece int, start bigint, length int, id_bytes int, ids binary"
 
 
 def lower_bound(counts: dict[int, int], capacity: int) -> int:
@@ -161,44 +161,45 @@ def _without(left: Counter, size: int) -> Counter:
     return rest
 
 
-def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int):
+def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer.value, max_words)
-        end = np.array([] if end_id is None else [end_id], "<u4")
-        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+        kind = np.dtype("<u2" if short_ids and max(words.vocab_size, (end_id or 0) + 1) <= 1 << 16 else "<u4")
+        end = np.array([] if end_id is None else [end_id], kind)
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                              ["doc_id", "piece", "start", "length", "ids"])
+                                              ["doc_id", "piece", "start", "length", "id_bytes", "ids"])
 
         for batch in batches:
-            rows, texts = [], (t.as_py() or "" for t in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(texts), strict=True):
-                ids = np.concatenate([ids, end]).astype("<u4")
+            rows = []
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text")), strict=True):
+                ids = np.concatenate([ids.astype(kind), end])
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)] if len(ids) else [0, 0]
-                rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                rows += [(doc_id, i, a, b - a, kind.itemsize, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 if len(rows) > 2_000:
                     yield table(rows)
                     rows = []
             yield table(rows)
-        del words
-        release()
+        give_memory_back()
 
     return cut
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int | None = None,
-                 max_words: int = MAX_WORDS) -> DataFrame:
+                 max_words: int = MAX_WORDS, short_ids: bool = False) -> DataFrame:
     """Each document's ids; those longer than ``capacity`` are cut, the first piece taking the remainder.
 
-    A NULL text counts as empty.  ``ids`` holds little-endian unsigned 32-bit integers.
+    A NULL text counts as empty.  ``ids`` holds little-endian unsigned integers of ``id_bytes``
+    bytes: four, or with ``short_ids`` two where the vocabulary allows.
     Each worker remembers the ids of up to ``max_words`` words: fewer need less memory and more time.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _pieces(tokenizer, end_id, capacity, max_words), PIECE)
+        _pieces(tokenizer, end_id, capacity, max_words, short_ids), PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -243,7 +244,7 @@ def sequences(packed: DataFrame) -> DataFrame:
     """The packed ids themselves: one row per sequence, with ``pieces`` saying what stands where."""
     place = ["offset", "doc_id", "piece", "start", "length"]
     parts = F.array_sort(F.collect_list(F.struct(*place, "ids")))
-    joined = packed.groupBy("sequence_id").agg(parts.alias("_parts"))
+    joined = packed.groupBy("sequence_id").agg(parts.alias("_parts"), F.max("id_bytes").alias("id_bytes"))
     ids = F.aggregate(F.col("_parts.ids"), F.lit(b""), lambda a, b: F.concat(a, b))
-    return joined.select("sequence_id", ids.alias("ids"),
+    return joined.select("sequence_id", "id_bytes", ids.alias("ids"),
                          F.transform("_parts", lambda p: F.struct(*[p[c].alias(c) for c in place])).alias("pieces"))

@@ -84,16 +84,22 @@ def mixed(value: np.ndarray) -> np.ndarray:
 _PLACES = mixed(np.arange(1, 64 * 256 + 1, dtype=np.uint64))
 
 
+def place_values(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """What each byte adds to its word's hash, ``at`` being its place in the word."""
+    value = _PLACES[(at % 64 << 8) + data]
+    far = np.flatnonzero(at >= 64)
+    if len(far):
+        value[far] = mixed(value[far] + (at[far] // 64).astype(np.uint64))
+    return value
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """An unsigned 64-bit hash of every word."""
     length = words.end - words.start
     if not len(length):
         return np.zeros(0, np.uint64)
     places = spread(words.start, length)
-    at = places - np.repeat(words.start, length)
-    value = _PLACES[(at % 64 << 8) + words.data[places]]
-    if length.max() > 64:
-        value = mixed(value + (at // 64).astype(np.uint64))
+    value = place_values(words.data[places], places - np.repeat(words.start, length))
     return mixed(np.add.reduceat(value, np.cumsum(length) - length) + length.astype(np.uint64))
 
 

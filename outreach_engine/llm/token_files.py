@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import job_dir
-from .tokens import encoder, release, shared_tokenizer
+from .tokens import encoder, give_memory_back, shared_tokenizer
 
 SEGMENT_IDS = 2_000_000
 SEGMENT = ("part int, segment int, part_offset bigint, n_ids bigint, id_bytes int, "
@@ -93,8 +93,7 @@ def _segments(tokenizer, end_id: int | None, segment_ids: int):
                 ("id_bytes", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("ids", pa.binary())]))
 
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(texts), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 arrays.append(np.concatenate([ids.astype(kind), end]))
                 size += len(arrays[-1])
@@ -104,8 +103,7 @@ def _segments(tokenizer, end_id: int | None, segment_ids: int):
                     doc_ids, arrays, size = [], [], 0
         if doc_ids:
             yield flush()
-        del words
-        release()
+        give_memory_back()
 
     return write
 

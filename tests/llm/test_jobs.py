@@ -25,7 +25,6 @@ def texts(spark, tables):
 
 def token_ids(rows):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [(i, [*tokenizer.encode(t, add_special_tokens=False).ids, 2]) for i, t in rows]
 
 
@@ -59,7 +58,7 @@ def test_packing(spark, tables):
 def test_packed_sequences_hold_the_ids(spark, tables):
     found, sequences = Counter(), jobs.pack_kept(spark, documents(spark, tables), tables).collect()
     for r in sequences:
-        ids = np.frombuffer(r.ids, "<u4")
+        ids = np.frombuffer(r.ids, f"<u{r.id_bytes}")
         assert len(ids) == sum(p.length for p in r.pieces) <= 1024
         found.update((p.doc_id, p.piece, p.start, p.length, crc(ids[p.offset:p.offset + p.length])) for p in r.pieces)
     assert found == Counter(cut_pieces(texts(spark, tables)))
