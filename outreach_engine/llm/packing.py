@@ -161,7 +161,7 @@ def _without(left: Counter, size: int) -> Counter:
     return rest
 
 
-def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_ids: bool):
+def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_ids: bool, keep_words: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer.value, max_words)
         kind = np.dtype("<u2" if short_ids and max(words.vocab_size, (end_id or 0) + 1) <= 1 << 16 else "<u4")
@@ -184,22 +184,24 @@ def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_
                     yield table(rows)
                     rows = []
             yield table(rows)
-        give_memory_back()
+        del words
+        give_memory_back(keep_words)
 
     return cut
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int | None = None,
-                 max_words: int = MAX_WORDS, short_ids: bool = False) -> DataFrame:
+                 max_words: int = MAX_WORDS, short_ids: bool = False, keep_words: bool = True) -> DataFrame:
     """Each document's ids; those longer than ``capacity`` are cut, the first piece taking the remainder.
 
     A NULL text counts as empty.  ``ids`` holds little-endian unsigned integers of ``id_bytes``
     bytes: four, or with ``short_ids`` two where the vocabulary allows.
     Each worker remembers the ids of up to ``max_words`` words: fewer need less memory and more time.
+    Without ``keep_words`` it forgets them after each task, so that stages of other kinds have the memory.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _pieces(tokenizer, end_id, capacity, max_words, short_ids), PIECE)
+        _pieces(tokenizer, end_id, capacity, max_words, short_ids, keep_words), PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

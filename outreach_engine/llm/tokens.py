@@ -49,8 +49,10 @@ def encoder(tokenizer_json: str, max_words: int = MAX_WORDS) -> WordEncoder:
     return _encoders[key]
 
 
-def give_memory_back() -> None:
+def give_memory_back(keep_words: bool = True) -> None:
     """Return what a finished task no longer uses to the system, as its worker process lives on."""
+    if not keep_words:
+        _encoders.clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
