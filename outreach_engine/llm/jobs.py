@@ -32,7 +32,7 @@ def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     The ids are written once, in two bytes each where the vocabulary allows, and only lengths
     are packed; then each piece's ids join its place.
     """
-    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, short_ids=True, keep_words=False)
+    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=170_000, short_ids=True, keep_words=False)
     pieces = storage.stored(cut.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     places = packing.pack(pieces.select("_piece", "length"), SEQUENCE_TOKENS).drop("length")
     return packing.sequences(pieces.join(places, "_piece"))
@@ -113,14 +113,15 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_spans.cut_repeats(storage.documents(spark, tables_dir), 50).drop("kept")
 
 
-def _packed(docs: DataFrame, *more) -> DataFrame:
-    """Whole rows in one column beside ``more``, so that working columns meet none of the table's."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), *more)
+def _renamed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with neutral names for all columns but ``used``, so that working columns meet none of the table's."""
+    return docs.toDF(*[c if c in used else f"_in_{i}" for i, c in enumerate(docs.columns)])
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without too much repetition; a NULL text has no words and so goes."""
-    return _packed(docs, repetition.measures(F.col("text")).alias("m")).filter(repetition.keeps(F.col("m"))).select("_doc.*")
+    rows = _renamed(docs, "text")
+    return rows.withColumn("m", repetition.measures(F.col("text"))).filter(repetition.keeps(F.col("m"))).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -128,15 +129,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Rows are told apart by their place, so repeated or missing ids lose none.
     """
-    rows = storage.stored(_packed(docs, F.monotonically_increasing_id().alias("_row")), "numbered")
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), F.col("_doc.text").alias("text")), SHINGLE_WORDS, MAX_BITS)
-    kept = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select("_doc.*")
+    rows = storage.stored(_renamed(docs, "text").withColumn("place", F.monotonically_increasing_id()), "numbered")
+    found = simhash.near_duplicates(rows.select(F.col("place").alias("doc_id"), "text"), SHINGLE_WORDS, MAX_BITS)
+    kept = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("place"))
+    return rows.join(kept, "place", "left_semi").drop("place").toDF(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets cut out and ``n_chars`` counted anew; a NULL text stays NULL."""
-    found = secrets.find_secrets(_packed(docs, "text", "source"), F.col("source"))
+    rows = _renamed(docs, "text", "source", "n_chars")
+    found = secrets.find_secrets(rows, F.col("source"))
     text = F.when(F.size("spans") > 0, secrets.redacted("text", "spans")).otherwise(F.col("text"))
-    new = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
-    return found.withColumn("_clean", text).select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(rows.columns).toDF(*docs.columns)
