@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import stored
-from .tokens import MAX_WORDS, encoder, give_memory_back, shared_tokenizer
+from .tokens import MAX_WORDS, encoder, give_memory_back, return_large_arrays, shared_tokenizer
 
 PIECE = "doc_id bigint, piece int, start bigint, length int, id_bytes int, ids binary"
 
@@ -163,6 +163,8 @@ def _without(left: Counter, size: int) -> Counter:
 
 def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_ids: bool, keep_words: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keep_words:
+            return_large_arrays()
         words = encoder(tokenizer.value, max_words)
         kind = np.dtype("<u2" if short_ids and max(words.vocab_size, (end_id or 0) + 1) <= 1 << 16 else "<u4")
         end = np.array([] if end_id is None else [end_id], kind)

@@ -49,6 +49,17 @@ def encoder(tokenizer_json: str, max_words: int = MAX_WORDS) -> WordEncoder:
     return _encoders[key]
 
 
+def return_large_arrays() -> None:
+    """Let this process give every freed array of a megabyte or more back at once.
+
+    The C library otherwise learns from large arrays to keep ever larger ones,
+    and a worker process would hold them through stages of other kinds.
+    """
+    set_option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if set_option:
+        set_option(-3, 1 << 20)  # M_MMAP_THRESHOLD
+
+
 def give_memory_back(keep_words: bool = True) -> None:
     """Return what a finished task no longer uses to the system, as its worker process lives on."""
     if not keep_words:
