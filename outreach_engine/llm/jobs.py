@@ -32,7 +32,7 @@ def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     The ids are written once, in two bytes each where the vocabulary allows, and only lengths
     are packed; then each piece's ids join its place.
     """
-    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=170_000, short_ids=True, keep_words=False)
+    cut = packing.token_pieces(docs, SEQUENCE_TOKENS, end_id=END_ID, max_words=80_000, short_ids=True, keep_words=False)
     pieces = storage.stored(cut.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     places = packing.pack(pieces.select("_piece", "length"), SEQUENCE_TOKENS).drop("length")
     return packing.sequences(pieces.join(places, "_piece"))
