@@ -61,9 +61,13 @@ def return_large_arrays() -> None:
 
 
 def give_memory_back(keep_words: bool = True) -> None:
-    """Return what a finished task no longer uses to the system, as its worker process lives on."""
+    """Return what a finished task no longer uses to the system, as its worker process lives on.
+
+    The tokenizer itself stays: a used one never gives all of its memory back.
+    """
     if not keep_words:
-        _encoders.clear()
+        for words in _encoders.values():
+            words.forget()
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
