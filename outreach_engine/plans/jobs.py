@@ -17,7 +17,9 @@ from ..operators import performance as P
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import responses as RS
+from ..operators import twins
 from ..operators import workflow as W
+from ..operators.history import conversation_history as history
 from ..schemas import API_ERRORS_LOG, ENRICHMENT_FIELDS, TABLE_KEYS
 from ..session import job_dir
 from ..sources import export, sinks
@@ -152,6 +154,17 @@ def twin_contacts(spark, tables_dir):
     return C.twin_contacts(t.company_contacts, t.email_drafts, t.send_log)
 
 
+def merge_twin_contacts(spark, tables_dir):
+    """Merge contacts stored under several spellings of one address, in every table that names them."""
+    t, out = _t(spark, tables_dir), job_dir(spark, "merge_twin_contacts")
+    merged = sinks.write_state(twins.merged_addresses(t.company_contacts), f"{out}/merged_addresses")
+    sinks.write_state(twins.merge_profiles(t.contact_profiles, merged), f"{out}/contact_profiles")
+    sinks.write_state(twins.merge_drafts(t.email_drafts, merged), f"{out}/email_drafts")
+    for name in ("send_log", "replies_log", "draft_requests"):
+        sinks.write_state(twins.carry_address(t[name], merged), f"{out}/{name}")
+    return sinks.write_state(twins.merge_contacts(t.company_contacts, merged), f"{out}/company_contacts", "company_contacts")
+
+
 def profile_links(spark, tables_dir):
     """Company page and people-search links of processed companies."""
     return C.profile_links(_t(spark, tables_dir).processed_companies, params.PROFILE_BASE)
@@ -269,6 +282,12 @@ def log_replies(spark, tables_dir):
                             f"{job_dir(spark, 'log_replies')}/quarantine", run)
 
 
+def conversation_history(spark, tables_dir):
+    """Everything said with each contact so far, in order."""
+    t = _t(spark, tables_dir)
+    return history(t.email_drafts, t.send_log, t.replies_log)
+
+
 def reply_attribution(spark, tables_dir):
     """Each reply with the draft last delivered to the contact before it."""
     t = _t(spark, tables_dir)
