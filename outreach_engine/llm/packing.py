@@ -165,6 +165,7 @@ def _pieces(tokenizer, end_id: int | None, capacity: int, max_words: int, short_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not keep_words:
             return_large_arrays()
+            give_memory_back(keep_words)  # what earlier stages left in this process
         words = encoder(tokenizer.value, max_words)
         kind = np.dtype("<u2" if short_ids and max(words.vocab_size, (end_id or 0) + 1) <= 1 << 16 else "<u4")
         end = np.array([] if end_id is None else [end_id], kind)
