@@ -3,9 +3,10 @@
 Three kinds of match always count as secrets.  Other long random-looking
 strings are candidates only: over the whole corpus it is counted how many
 owners hold each one independently, that is in a surrounding text of their
-own.  A string that many do is a documentation example or a public constant.
-Any other looks like a live credential and is reported too, however often its
-document was copied.
+own, and, where the table names them, in how many repositories.  A string that
+many do is a documentation example or a public constant.  Any other looks like
+a live credential and is reported too, however often its document was copied or
+its repository forked.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.functions import pandas_udf
 
+from .storage import stored
+
 KINDS = ("assign", "access", "hex", "live")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -30,6 +35,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/
 MIN_ENTROPY = 3.5
 #: A string held by more independent owners than this is an example.
 MAX_OWNERS = 9
+#: It must also stand in more repositories than this: forks share their repository's name.
+MAX_REPOSITORIES = 1
 #: Characters on each side of a match that tell copies of one text from independent uses.
 AROUND = 200
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("kind", T.IntegerType()),
@@ -53,9 +60,11 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
     for kind, pattern in ((1, ACCESS), (2, HEX)):
         found += [(m.start(), kind, m.end(), _digest(m[0])) for m in pattern.finditer(text)]
     known = sorted((start, end) for start, _, end, _ in found)
+    furthest = list(accumulate((end for _, end in known), max))
     for m in CANDIDATE.finditer(text):
         mixed = re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0])
-        if mixed and entropy(m[0]) >= MIN_ENTROPY and not any(a < m.end() and m.start() < b for a, b in known):
+        before = bisect_left(known, (m.end(),))  # known spans that begin before this one ends
+        if mixed and entropy(m[0]) >= MIN_ENTROPY and not (before and furthest[before - 1] > m.start()):
             found.append((m.start(), 3, m.end(), _digest(m[0])))
     return sorted(found)
 
@@ -69,33 +78,39 @@ def spans_of(texts: pd.Series) -> pd.Series:
     return pd.Series([[span(t, *s) for s in find_spans(t)] for t in texts], dtype=object)
 
 
-def ownership(found: DataFrame, owner: Column) -> DataFrame:
-    """How many independent ``owners`` hold each digest in ``spans``, over all rows.
+def ownership(found: DataFrame, owner: Column, repository: Column | None = None) -> DataFrame:
+    """How many independent ``owners`` and ``repositories`` hold each digest in ``spans``, over all rows.
 
     Each surrounding text counts for one of its owners, so copies of a document count once.
     """
-    held = found.select(F.explode("spans").alias("s"), F.xxhash64(owner).alias("owner"))
-    first = held.groupBy("s.digest", "s.around").agg(F.min("owner").alias("owner"))
-    return first.select("digest", "owner").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("owners"))
+    holder = F.struct(F.xxhash64(owner).alias("owner"), F.xxhash64(owner if repository is None else repository).alias("repository"))
+    held = found.select(F.explode("spans").alias("s"), holder.alias("holder"))
+    first = held.groupBy("s.digest", "s.around").agg(F.min("holder").alias("holder"))
+    return first.groupBy("digest").agg(F.countDistinct("holder.owner").alias("owners"),
+                                       F.countDistinct("holder.repository").alias("repositories"))
 
 
-def find_secrets(docs: DataFrame, owner: Column) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: Column, repository: Column | None = None) -> DataFrame:
     """Add ``spans`` (every secret, in order of start and kind) and ``n_examples`` to ``docs``.
 
     ``n_examples`` counts spans whose secret many independent owners hold.
     Such candidates leave ``spans``; the three fixed kinds stay.  A NULL owner
-    counts as one of its own.
+    or repository counts as one of its own.
+
+    Texts are read once and written with their spans; only rows that hold a
+    secret are then shuffled, each under a number of its own.
     """
-    found = docs.withColumn("spans", spans_of("text"))
-    with_any = found.filter(F.size("spans") > 0).withColumn("_text", F.xxhash64("text"))
-    copied = ownership(with_any, owner).filter(F.col("owners") > MAX_OWNERS).select("digest")
-    # Equal texts hold equal secrets, so the verdict is gathered per distinct text.
-    held = with_any.select("_text", F.explode("spans.digest").alias("digest")).distinct()
-    examples = held.join(copied, "digest").groupBy("_text").agg(F.collect_set("digest").alias("_examples"))
-    out = found.withColumn("_text", F.xxhash64("text")).join(examples, "_text", "left").drop("_text")
+    found = stored(docs.withColumn("spans", spans_of("text")).withColumn("_place", F.monotonically_increasing_id()), "spans")
+    without, within = found.filter(F.size("spans") == 0), found.filter(F.size("spans") > 0)
+    copied = ownership(within, owner, repository).filter(
+        (F.col("owners") > MAX_OWNERS) & (F.col("repositories") > MAX_REPOSITORIES)).select("digest")
+    held = within.select("_place", F.explode(F.array_distinct("spans.digest")).alias("digest"))
+    examples = held.join(copied, "digest").groupBy("_place").agg(F.collect_set("digest").alias("_examples"))
     is_example = lambda s: F.coalesce(F.array_contains("_examples", s["digest"]), F.lit(False))
-    return out.withColumn("n_examples", F.size(F.filter("spans", is_example)).cast("long")).withColumn(
-        "spans", F.filter("spans", lambda s: (s["kind"] < 3) | ~is_example(s))).drop("_examples")
+    judged = within.join(examples, "_place", "left").withColumn(
+        "n_examples", F.size(F.filter("spans", is_example)).cast("long")).withColumn(
+        "spans", F.filter("spans", lambda s: (s["kind"] < 3) | ~is_example(s)))
+    return without.withColumn("n_examples", F.lit(0).cast("long")).unionByName(judged.drop("_examples")).drop("_place")
 
 
 def spans_text(spans: Column) -> Column:
