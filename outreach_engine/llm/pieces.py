@@ -5,13 +5,18 @@ piece never runs from one word into the next, so each distinct word of a
 batch is solved once: words of equal length advance together, hashes of their
 substrings are looked up in the sorted hashes of the vocabulary, and the best
 predecessor of every position is kept.  Very long words are solved alone, slice
-by slice, with the scores of the last positions carried on.  Characters outside the vocabulary
-become byte pieces, so decoding gives the text back exactly.
+by slice, with the scores of the last positions carried on.  Characters outside
+the vocabulary become byte pieces, so decoding gives the text back exactly.
+
+The pieces are the ones of highest total score.  For models trained by merging
+pairs, the ``sentencepiece`` library applies the merges in order instead and
+mostly returns other ids, so do not mix these ids with the library's.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-_WORD_END = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _BASE = np.uint64(0x100000001B3)
 #: Lowest score a piece can have: some models mark runs of spaces with far lower ones.
 LEAST_SCORE = -1e5
@@ -29,6 +34,8 @@ LEAST_SCORE = -1e5
 BYTE_SCORE = -1e6
 #: Longer words, such as texts without spaces, are solved one by one.
 LONG_WORD = 4_000
+#: Bits of a hash that say at once, for most substrings, that no piece is spelt so.
+FILTER_BITS = 20
 _vocabularies: dict[int, PieceVocabulary] = {}
 
 
@@ -45,11 +52,16 @@ def _codes(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the filter."""
+    return (keys ^ keys >> np.uint64(32)) & np.uint64((1 << FILTER_BITS) - 1)
+
+
 class PieceVocabulary:
     """The pieces of a model file, sorted by hash within their length."""
 
-    def __init__(self, model: bytes, max_words: int = 300_000):
-        self.known: dict[str, list[int]] = {}
+    def __init__(self, model: bytes, max_words: int = 600_000):
+        self.known: dict[str, bytes] = {}
         self.max_words = max_words
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
@@ -60,10 +72,11 @@ class PieceVocabulary:
         for i, piece in enumerate(self.pieces):
             if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i)):
                 by_length[len(piece)].append((piece, i, max(processor.get_score(i), LEAST_SCORE)))
-        self.by_length = {}
+        self.by_length, self.filter = {}, np.zeros(1 << FILTER_BITS, bool)
         for length, rows in by_length.items():
             keys = _hashes(_codes([p for p, _, _ in rows]))
             order = np.argsort(keys)
+            self.filter[_slots(keys)] = True
             self.by_length[length] = (keys[order], np.array([i for _, i, _ in rows])[order],
                                       np.array([s for _, _, s in rows], np.float64)[order])
         self.longest = max(self.by_length)
@@ -72,32 +85,47 @@ class PieceVocabulary:
         """The highest-scoring piece ids of distinct words of one length."""
         codes = _codes(words)
         n, length = codes.shape
-        best = np.full((n, length + 1), -np.inf)
-        best[:, 0] = 0
-        back, piece = np.zeros((n, length + 1), np.int32), np.zeros((n, length + 1), np.int64)
+        # By the end of a piece: its words, length, id and score.
+        ending: list[list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]] = [[] for _ in range(length + 1)]
+        probes = np.zeros((length, n), np.uint64)
+        columns = codes.T.astype(np.uint64) + np.uint64(1)
+        for size in range(1, min(self.longest, length) + 1):
+            # Each hash covers one character more than before; rows are starts.
+            probes = probes[:length - size + 1] * _BASE + columns[size - 1:]
+            if size not in self.by_length:
+                continue
+            keys, ids, scores = self.by_length[size]
+            start, word = np.nonzero(self.filter[_slots(probes)])
+            probe = probes[start, word]
+            at = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
+            hit = keys[at] == probe
+            start, word, at = start[hit], word[hit], at[hit]
+            bounds = np.searchsorted(start, np.arange(length - size + 2)).tolist()
+            for first, (i, j) in enumerate(zip(bounds, bounds[1:])):
+                if i < j:
+                    ending[first + size].append((word[i:j], size, ids[at[i:j]], scores[at[i:j]]))
+        best = np.zeros((length + 1, n))
+        back, piece = np.zeros((length + 1, n), np.int32), np.full((length + 1, n), -1, np.int32)
         for end in range(1, length + 1):
             # A single character may always be spelt in bytes.
             c = codes[:, end - 1]
-            size = 1 + (c > 0x7F).astype(np.int64) + (c > 0x7FF) + (c > 0xFFFF)
-            best[:, end], back[:, end], piece[:, end] = best[:, end - 1] + BYTE_SCORE * size, end - 1, -1
-            for start in range(max(0, end - self.longest), end):
-                if end - start not in self.by_length:
-                    continue
-                keys, ids, scores = self.by_length[end - start]
-                probe = _hashes(codes[:, start:end])
-                at = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
-                score = np.where(keys[at] == probe, best[:, start] + scores[at], -np.inf)
-                better = score > best[:, end]
-                best[better, end], back[better, end], piece[better, end] = score[better], start, ids[at[better]]
+            best[end] = best[end - 1] + BYTE_SCORE * (1 + (c > 0x7F).astype(np.int64) + (c > 0x7FF) + (c > 0xFFFF))
+            back[end] = end - 1
+            for word, size, ids, scores in reversed(ending[end]):
+                score = best[end - size, word] + scores
+                better = score > best[end, word]
+                word = word[better]
+                best[end, word], back[end, word], piece[end, word] = score[better], end - size, ids[better]
+        back, piece = back.T.tolist(), piece.T.tolist()
         out = []
         for i, word in enumerate(words):
             ids, end = [], length
             while end:
-                if piece[i, end] >= 0:
-                    ids.append(int(piece[i, end]))
+                if piece[i][end] >= 0:
+                    ids.append(piece[i][end])
                 else:
                     ids += [self.bytes_from + b for b in reversed(word[end - 1].encode("utf-8", "surrogatepass"))]
-                end = int(back[i, end])
+                end = back[i][end]
             out.append(ids[::-1])
         return out
 
@@ -145,7 +173,7 @@ class PieceVocabulary:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; spaces are written as ``▁`` and one is put in front."""
-        split = [_WORD_END.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         words = {w for words in split for w in words}
         if len(self.known) + len(words) > self.max_words:
             self.known = {}
@@ -154,13 +182,13 @@ class PieceVocabulary:
             by_length[len(word)].append(word)
         for length, same in by_length.items():
             if length > LONG_WORD:
-                known.update((word, self.best_pieces_of_long(word)) for word in same)
+                known.update((word, np.array(self.best_pieces_of_long(word), np.int32).tobytes()) for word in same)
                 continue
             step = max(1, 200_000 // length)
             for at in range(0, len(same), step):
                 group = same[at:at + step]
-                known.update(zip(group, self.best_pieces(group), strict=True))
-        return [np.array([i for w in words for i in known[w]], np.int32) for words in split]
+                known.update((word, array("i", ids).tobytes()) for word, ids in zip(group, self.best_pieces(group), strict=True))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these ids spell."""
