@@ -32,6 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
+#: Any text with a match holds this too, which Spark itself can look for.
+SUSPECT = r"""[A-Za-z0-9+/_-]{20}|(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=])"""
 MIN_ENTROPY = 3.5
 #: A string held by more independent owners than this is an example.
 MAX_OWNERS = 9
@@ -97,20 +99,21 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column | None = Non
     Such candidates leave ``spans``; the three fixed kinds stay.  A NULL owner
     or repository counts as one of its own.
 
-    Texts are read once and written with their spans; only rows that hold a
-    secret are then shuffled, each under a number of its own.
+    Only texts that may hold a secret are searched, once, and written with
+    their spans; only these are then shuffled, each under a number of its own.
     """
-    found = stored(docs.withColumn("spans", spans_of("text")).withColumn("_place", F.monotonically_increasing_id()), "spans")
-    without, within = found.filter(F.size("spans") == 0), found.filter(F.size("spans") > 0)
-    copied = ownership(within, owner, repository).filter(
+    suspect = F.coalesce(F.col("text").rlike(SUSPECT), F.lit(False))
+    clear = docs.filter(~suspect).withColumn("spans", F.array().cast(SPANS)).withColumn("n_examples", F.lit(0).cast("long"))
+    found = stored(docs.filter(suspect).withColumn("spans", spans_of("text")).withColumn("_place", F.monotonically_increasing_id()), "spans")
+    copied = ownership(found, owner, repository).filter(
         (F.col("owners") > MAX_OWNERS) & (F.col("repositories") > MAX_REPOSITORIES)).select("digest")
-    held = within.select("_place", F.explode(F.array_distinct("spans.digest")).alias("digest"))
+    held = found.select("_place", F.explode(F.array_distinct("spans.digest")).alias("digest"))
     examples = held.join(copied, "digest").groupBy("_place").agg(F.collect_set("digest").alias("_examples"))
     is_example = lambda s: F.coalesce(F.array_contains("_examples", s["digest"]), F.lit(False))
-    judged = within.join(examples, "_place", "left").withColumn(
+    judged = found.join(examples, "_place", "left").withColumn(
         "n_examples", F.size(F.filter("spans", is_example)).cast("long")).withColumn(
         "spans", F.filter("spans", lambda s: (s["kind"] < 3) | ~is_example(s)))
-    return without.withColumn("n_examples", F.lit(0).cast("long")).unionByName(judged.drop("_examples")).drop("_place")
+    return clear.unionByName(judged.drop("_examples", "_place"))
 
 
 def spans_text(spans: Column) -> Column:
