op10_syncmer_fingerprints: hash runs of words without copying slices

Symptom: fingerprinting documents used 1028 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: both heavy stages (290 s and 236 s of task time on 0.51 GB) only compute anchors, and each word built four array slices there.
Fix: neighbouring hashes are read by index and passed to the hash function directly, which gives the same hashes and anchors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1082 -> 753 s, shuffle 1.41 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10100 -> 4924 s, shuffle 14.07 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 141 -> 58 s, peak JVM execution memory of a task 304 -> 271 MB; with hot keys, at 0.6 GB of input CPU 564 -> 343 s, shuffle 0.60 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,6 +23,11 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
+def _run(values: Column, start: Column, n: int) -> list[Column]:
+    """``n`` neighbouring items of an array from index ``start``; unlike a slice, this copies nothing."""
+    return [F.get(values, start + i) for i in range(n)]
+
+
 def word_hashes(text: Column) -> Column:
     """One hash per word; a NULL or blank text has none."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -36,16 +41,15 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
     has one anchor: all its words.
     """
     def inner(h: Column) -> Column:
-        last = F.greatest(F.size(h) - s, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(h, i + 1, s)))
+        return F.transform(F.sequence(F.lit(0), F.size(h) - s), lambda i: F.xxhash64(*_run(h, i, s)))
 
     def chosen(h: Column, m: Column) -> Column:
         def closed(i: Column) -> Column:
-            least = F.array_min(F.slice(m, i, k - s + 1))
-            return (F.element_at(m, i) == least) | (F.element_at(m, i + (k - s)) == least)
+            run = _run(m, i, k - s + 1)
+            return F.least(run[0], run[-1]) == F.array_min(F.array(*run))
 
-        at = F.filter(F.sequence(F.lit(1), F.size(h) - (k - 1)), closed)
-        return F.transform(at, lambda i: F.struct(F.xxhash64(F.slice(h, i, k)).alias("hash"), i.alias("position")))
+        at = F.filter(F.sequence(F.lit(0), F.size(h) - k), closed)
+        return F.transform(at, lambda i: F.struct(F.xxhash64(*_run(h, i, k)).alias("hash"), (i + 1).alias("position")))
 
     def found(h: Column) -> Column:
         whole = F.array(F.struct(F.xxhash64(h).alias("hash"), F.lit(1).alias("position")))

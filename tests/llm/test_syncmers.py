@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from outreach_engine.llm import syncmers
@@ -33,3 +34,16 @@ def test_matches_need_one_offset(spark):
 
 def test_short_texts(spark):
     assert likeness(spark, ("", None), ("a", ""), ("a b", "a b"), ("a b", "a c")) == [1, 0, 1, 0]
+
+
+@pytest.mark.parametrize("k,s", [(3, 1), (5, 2), (2, 2)])
+def test_anchors_have_their_least_inner_run_first_or_last(spark, k, s):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefgh", k=n)) for n in [k, k + 1, 40, 300]]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("h", syncmers.word_hashes(F.col("text")))
+    runs = lambda n: F.transform(F.sequence(F.lit(1), F.size("h") - n + 1), lambda i: F.xxhash64(F.slice("h", i, n)))
+    for r in docs.select(syncmers.anchors(F.col("text"), k, s).alias("found"), runs(k).alias("runs"), runs(s).alias("inner"),
+                         F.xxhash64("h").alias("whole")).collect():
+        inner = [r.inner[i:i + k - s + 1] for i in range(len(r.runs))]
+        closed = [(r.runs[i], i + 1) for i, m in enumerate(inner) if min(m) in (m[0], m[-1])]
+        assert [tuple(a) for a in r.found] == (closed or [(r.whole, 1)])
