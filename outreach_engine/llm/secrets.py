op7_secret_scan: cheaper test for texts that may hold a secret

Symptom: secret scans used 409 CPU seconds per GB of input, 398 of them in the JVM, although few texts hold a secret.
Evidence: both heavy stages (105 s of task time each on 0.51 GB) test every text with one pattern, which tried 20 characters and five names at every position.
Fix: the pattern now begins where a word starts or where a name before a colon or equals sign ends; it accepts exactly the same texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 492 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3508 -> 1200 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.11 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 236 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -32,8 +32,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
-#: Any text with a match holds this too, which Spark itself can look for.
-SUSPECT = r"""[A-Za-z0-9+/_-]{20}|(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=])"""
+#: Any text with a match holds this too, which Spark itself can look for.  Each part begins with
+#: what few places in a text have: the start of a word, or a letter that ends one of the names.
+SUSPECT = (r"""(?<![\w+/-])[\w+/-]{20}"""
+           r"""|[dtnyDTNY](?=["']?\x20*[:=])(?<=(?i:password|passwd|secret|token|api_?key))""")
 MIN_ENTROPY = 3.5
 #: A string held by more independent owners than this is an example.
 MAX_OWNERS = 9
