op7_secret_scan: read each text once where the result has no texts

Symptom: after the cheaper text test, secret scans still used 228 CPU seconds per GB of input.
Evidence: two stages of 61 s and 56 s of task time on 0.51 GB ran the same test over all texts, one for texts with secrets and one for the rest.
Fix: a caller that needs no texts back can say so; then one pass writes all rows with their spans and without texts, and the rest reads those small rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 492 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3508 -> 1200 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.11 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 236 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -82,7 +82,8 @@ def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document; long random strings count unless many sources use them independently."""
-    found = secrets.find_secrets(storage.documents(spark, tables_dir), F.col("source"))
+    docs = storage.documents(spark, tables_dir).select("doc_id", "source", "text")
+    found = secrets.find_secrets(docs, F.col("source"), keep_text=False)
     spans = F.col("spans")
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
     fixed = secrets.spans_text(F.filter(spans, lambda s: s["kind"] < 3))

@@ -94,7 +94,7 @@ def ownership(found: DataFrame, owner: Column, repository: Column | None = None)
                                        F.countDistinct("holder.repository").alias("repositories"))
 
 
-def find_secrets(docs: DataFrame, owner: Column, repository: Column | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: Column, repository: Column | None = None, keep_text: bool = True) -> DataFrame:
     """Add ``spans`` (every secret, in order of start and kind) and ``n_examples`` to ``docs``.
 
     ``n_examples`` counts spans whose secret many independent owners hold.
@@ -103,10 +103,21 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column | None = Non
 
     Only texts that may hold a secret are searched, once, and written with
     their spans; only these are then shuffled, each under a number of its own.
+    Without ``keep_text`` the result has no texts, so all other rows are
+    written too and no text is read twice.
     """
     suspect = F.coalesce(F.col("text").rlike(SUSPECT), F.lit(False))
-    clear = docs.filter(~suspect).withColumn("spans", F.array().cast(SPANS)).withColumn("n_examples", F.lit(0).cast("long"))
-    found = stored(docs.filter(suspect).withColumn("spans", spans_of("text")).withColumn("_place", F.monotonically_increasing_id()), "spans")
+    place = F.monotonically_increasing_id()
+    if keep_text:
+        clear = docs.filter(~suspect)
+        found = stored(docs.filter(suspect).withColumn("spans", spans_of("text")).withColumn("_place", place), "spans")
+    else:
+        # Other texts are blanked first: rows wait in memory for Python's answers.
+        suspects = docs.withColumn("text", F.when(suspect, F.col("text")))
+        spans = F.when(F.col("text").isNotNull(), spans_of("text")).otherwise(F.array().cast(SPANS))
+        searched = stored(suspects.withColumn("spans", spans).withColumn("_place", place).drop("text"), "spans")
+        clear, found = searched.filter(F.size("spans") == 0).drop("_place"), searched.filter(F.size("spans") > 0)
+    clear = clear.withColumn("spans", F.array().cast(SPANS)).withColumn("n_examples", F.lit(0).cast("long"))
     copied = ownership(found, owner, repository).filter(
         (F.col("owners") > MAX_OWNERS) & (F.col("repositories") > MAX_REPOSITORIES)).select("digest")
     held = found.select("_place", F.explode(F.array_distinct("spans.digest")).alias("digest"))
